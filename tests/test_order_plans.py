@@ -1,0 +1,28 @@
+"""Order analytics against their reference SQL over the landing tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from feedkeep import jobs
+from feedkeep.plans import orders as plans
+from tests.compare import assert_same_rows
+
+CASES = [
+    ("orders_daily_revenue", plans.DAILY_REVENUE_SQL),
+    ("rfm_segments", plans.RFM_SEGMENTS_SQL),
+    ("cohort_retention", plans.COHORT_RETENTION_SQL),
+    ("promo_code_usage", plans.PROMO_CODE_USAGE_SQL),
+    ("first_orders_per_day", plans.FIRST_ORDERS_PER_DAY_SQL),
+    ("amount_outliers", plans.AMOUNT_OUTLIERS_SQL),
+    ("revenue_top_users", plans.REVENUE_TOP_USERS_SQL),
+    ("user_order_intervals", plans.USER_ORDER_INTERVALS_SQL),
+    ("hourly_order_profile", plans.HOURLY_ORDER_PROFILE_SQL),
+    ("rolling_7day_revenue", plans.ROLLING_7DAY_REVENUE_SQL),
+    ("user_cumulative_revenue", plans.USER_CUMULATIVE_REVENUE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, tables_dir, duck, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, tables_dir), duck, sql)

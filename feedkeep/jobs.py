@@ -9,10 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import logging
+
+from feedkeep.plans import baskets as basket_plans
+from feedkeep.plans import catalog as catalog_plans
+from feedkeep.plans import items as item_plans
+from feedkeep.plans import models as model_plans
 from feedkeep.plans import orders as order_plans
-from feedkeep.session import use_utc
+from feedkeep.plans import quality as quality_plans
+from feedkeep.session import fresh_work_dir, use_utc
+from feedkeep.sinks.tables import create_table
 from feedkeep.sources.landing import LandingTables
 
+log = logging.getLogger(__name__)
+
 
 def _landing(spark: SparkSession, tables_dir: str) -> LandingTables:
     return LandingTables(use_utc(spark), tables_dir)
@@ -83,3 +93,214 @@ def approx_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amounts per day."""
     return order_plans.approx_amount_quantiles(_landing(spark, tables_dir).current_orders())
+
+
+# -- current order items ----------------------------------------------------------
+
+def product_reorder_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, how many current order items were reorders."""
+    return item_plans.product_reorder_rate(_landing(spark, tables_dir).current_items())
+
+
+def department_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items, orders and customers per department of the current catalog."""
+    t = _landing(spark, tables_dir)
+    return item_plans.department_sales(t.current_items(), t.current_products())
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many orders have each basket size."""
+    return item_plans.basket_size_distribution(_landing(spark, tables_dir).current_items())
+
+
+def daily_basket_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily orders, items and mean basket size."""
+    return item_plans.daily_basket_size(_landing(spark, tables_dir).current_items())
+
+
+def days_since_prior_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of days since the customer's prior order."""
+    return item_plans.days_since_prior_histogram(_landing(spark, tables_dir).current_items())
+
+
+def order_item_facts(spark: SparkSession, tables_dir: str, target: str | None = None
+                     ) -> DataFrame:
+    """Current items joined to their order and product, written as a table
+    partitioned by order_date and read back."""
+    t = _landing(spark, tables_dir)
+    facts = item_plans.order_item_facts(t.current_items(), t.current_orders(),
+                                        t.current_products())
+    target = target or fresh_work_dir(spark, "order_item_facts")
+    create_table(facts, target, ["order_date"])
+    return spark.read.parquet(target).select(*facts.columns)
+
+
+def user_reorder_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer orders, basket size, distinct products and reorder ratio."""
+    return item_plans.user_reorder_profile(_landing(spark, tables_dir).current_items())
+
+
+def top_products_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products of each day, ties kept."""
+    return item_plans.top_products_daily(_landing(spark, tables_dir).current_items())
+
+
+def first_in_cart_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products most often put first into the basket."""
+    return item_plans.first_in_cart_products(_landing(spark, tables_dir).current_items())
+
+
+def user_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's five most often bought products."""
+    return item_plans.user_top_products(_landing(spark, tables_dir).current_items())
+
+
+def approx_heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that each make up at least 1% of current items."""
+    return item_plans.approx_heavy_products(_landing(spark, tables_dir).current_items())
+
+
+def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per product."""
+    return item_plans.approx_distinct_buyers(_landing(spark, tables_dir).current_items())
+
+
+# -- baskets -----------------------------------------------------------------------
+
+def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs bought together in at least 0.5% of baskets."""
+    return basket_plans.product_pair_counts(_landing(spark, tables_dir).current_items(), 0.005)
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product sets bought together in at least 2% of baskets."""
+    return basket_plans.frequent_itemsets(_landing(spark, tables_dir).current_items(), 0.02)
+
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules X -> y among frequent product sets with confidence at least 0.5."""
+    sets = basket_plans.frequent_itemsets(_landing(spark, tables_dir).current_items(), 0.02)
+    return basket_plans.association_rules(sets, 0.5)
+
+
+# -- models ------------------------------------------------------------------------
+
+def reorder_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorder probability of each labelled item of customers' last orders."""
+    t = _landing(spark, tables_dir)
+    out, auc = model_plans.reorder_prediction(t.current_items(), t.current_orders())
+    log.warning("reorder_prediction: test area under ROC = %.4f", auc)
+    return out
+
+
+def next_basket_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten recommended products per customer for their last order."""
+    t = _landing(spark, tables_dir)
+    recs, held_out = model_plans.next_basket_recommendation(t.current_items(), t.current_orders())
+    recs = recs.cache()
+    log.warning("next_basket_recommendation: hit rate = %.4f",
+                model_plans.hit_rate(recs, held_out))
+    return recs
+
+
+# -- catalog -----------------------------------------------------------------------
+
+def department_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department ids written with more than one department name."""
+    return catalog_plans.department_name_conflicts(_landing(spark, tables_dir).raw_lines("products"))
+
+
+def product_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a product's name between consecutive catalog lines."""
+    return catalog_plans.product_name_changes(_landing(spark, tables_dir).valid_lines("products"))
+
+
+def product_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity-interval history of each product's attributes."""
+    return catalog_plans.product_versions(_landing(spark, tables_dir).valid_lines("products"))
+
+
+def products_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current catalog products per department."""
+    return catalog_plans.products_per_department(_landing(spark, tables_dir).current_products())
+
+
+# -- quality audits ----------------------------------------------------------------
+
+def split_source_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed file's URI split into path, bucket and file name."""
+    return quality_plans.split_source_path(_landing(spark, tables_dir).files())
+
+
+def check_types_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders lines whose present fields do not convert to their types."""
+    return quality_plans.check_types_orders(_landing(spark, tables_dir).raw_lines("orders"))
+
+
+def check_range_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders lines whose typed amount lies outside [0.00, 99999999.99]."""
+    return quality_plans.check_range_amount(_landing(spark, tables_dir).raw_lines("orders"))
+
+
+def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per feed, file and failed rule."""
+    return quality_plans.rejection_summary(_landing(spark, tables_dir))
+
+
+def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys held by several valid lines, with their distinct versions."""
+    return quality_plans.duplicate_key_report(_landing(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid orders lines landing more than two days after their order time."""
+    return quality_plans.late_arrivals(_landing(spark, tables_dir).valid_lines("orders"))
+
+
+def orphan_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current items whose order is absent from the current orders."""
+    t = _landing(spark, tables_dir)
+    return quality_plans.orphan_order_items(t.current_items(), t.current_orders())
+
+
+def orphan_product_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product ids referenced by current items but missing from the catalog."""
+    t = _landing(spark, tables_dir)
+    return quality_plans.orphan_product_refs(t.current_items(), t.current_products())
+
+
+def file_lineage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per orders file: lines read, valid and current."""
+    return quality_plans.file_lineage_audit(_landing(spark, tables_dir))
+
+
+def moved_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose current date differs from their first valid version's."""
+    return quality_plans.moved_order_dates(_landing(spark, tables_dir))
+
+
+def user_mismatch_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current items whose customer differs from their order's."""
+    t = _landing(spark, tables_dir)
+    return quality_plans.user_mismatch_items(t.current_items(), t.current_orders())
+
+
+def item_time_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current items whose order time differs from their order's."""
+    t = _landing(spark, tables_dir)
+    return quality_plans.item_time_mismatch(t.current_items(), t.current_orders())
+
+
+def item_date_offset_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current items whose written date differs from their UTC date."""
+    return quality_plans.item_date_offset_mismatch(_landing(spark, tables_dir).current_items())
+
+
+def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File arrival events delivered more than once."""
+    return quality_plans.duplicate_events(_landing(spark, tables_dir).events())
+
+
+def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files repeating an earlier file of the same feed exactly."""
+    return quality_plans.resent_files(_landing(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,12 +56,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Work that must outlive an executor (checkpoints, scratch tables) goes
-    here, never to a machine-local temporary folder.
+    here, never to a machine-local temporary folder. Only a local-mode
+    session without the setting gets a fresh temporary folder of its own.
     """
     found = _checkpoint_dir(spark)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        found = tempfile.mkdtemp(prefix="feedkeep-checkpoints-")
+        spark.sparkContext.setCheckpointDir(found)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")

@@ -7,9 +7,12 @@ from pyspark.sql.types import StructType
 
 from feedkeep.operators.lineage import tag_source_file
 
-# Reader options that keep text byte for byte: no trimming, empty field is NULL.
+# Reader options that keep text byte for byte: no trimming, an empty field is
+# NULL, and a quote inside a quoted field is written twice (RFC 4180).
 CSV_READ_OPTIONS = {
     "header": "true",
+    "quote": '"',
+    "escape": '"',
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -19,7 +22,7 @@ CSV_READ_OPTIONS = {
 
 
 def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType,
-             source_file: str | None = "_source_file") -> DataFrame:
+             source_file: str | None = "_source_file", header: bool = True) -> DataFrame:
     """Read a file, folder or glob of CSV files with a fixed schema.
 
     Fields bind by position (header names are not checked); the header line is
@@ -27,10 +30,12 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType,
     malformed field becomes NULL without dropping its line. A path that
     matches nothing fails; an empty folder reads as zero rows. With
     ``source_file`` set, each row carries its file's URI in that column.
+    With ``header=False`` header lines come through as rows (to inspect them).
     Files stay splittable (no multi-line records), so large files are read
     in parallel.
     """
-    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    df = (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+          .option("header", str(header).lower()).csv(path))
     return tag_source_file(df, source_file) if source_file else df
 
 

@@ -34,16 +34,21 @@ def tables_dir():
     return data_dir("sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(tables_dir):
-    duckdb = pytest.importorskip("duckdb")
+def duck_over(folder: str):
+    """A DuckDB connection with the landing tables of ``folder`` as views."""
+    import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(tables_dir):
+    return duck_over(tables_dir)
+
+
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="feedkeep-run-")

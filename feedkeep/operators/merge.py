@@ -15,7 +15,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys) -> DataFrame:
     The batch must hold unique, non-NULL keys.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    kept = target.join(batch.select(*keys), on=keys, how="left_anti")
+    kept = target.join(batch.select(*keys), on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(batch, allowMissingColumns=True)
 
 

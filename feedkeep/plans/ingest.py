@@ -30,6 +30,7 @@ from feedkeep.sinks.tables import (
     register_table, write_append, write_merge, write_overwrite, write_rejects,
 )
 from feedkeep.sources.csv import csv_scan
+from feedkeep.sources.tables import is_table
 from feedkeep.spec import DEFAULT_REJECTION_REASON, DatasetSpec
 
 log = logging.getLogger(__name__)
@@ -135,7 +136,7 @@ def load_batch(spark: SparkSession, spec: DatasetSpec, raw: DataFrame, target: s
         report.rows_kept = batch.count()
         flagged.unpersist()
         report.duplicates_removed = report.rows_valid - report.rows_kept
-        if report.rows_kept == 0 and mode != "overwrite":
+        if report.rows_kept == 0 and mode != "overwrite" and is_table(spark, target):
             log.info("%s: nothing valid in this batch; table unchanged", spec.name)
             report.write = {"action": "none"}
         elif mode == "merge":

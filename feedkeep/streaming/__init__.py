@@ -5,7 +5,9 @@ micro-batch, and tracked in a checkpoint so each is read once across runs.
 """
 
 from feedkeep.streaming.ingest import consume_once, file_stream, stream_ingest
-from feedkeep.streaming.monitors import file_metrics, first_seen, hourly_window_counts
+from feedkeep.streaming.monitors import (
+    file_metrics, first_seen, hourly_window_counts, start_hourly_counts,
+)
 
 __all__ = ["consume_once", "file_stream", "stream_ingest", "file_metrics", "first_seen",
-           "hourly_window_counts"]
+           "hourly_window_counts", "start_hourly_counts"]

@@ -154,9 +154,11 @@ def load_batch(spark: SparkSession, spec: DatasetSpec, raw: DataFrame, target: s
             batch.unpersist()
         flagged.unpersist()
     if register and report.write.get("action") != "none":
+        w = report.write
         register_table(spark, spec.database, spec.name, target,
                        partitioned=bool(spec.partition_by),
-                       refresh_schema=bool(report.write.get("added")))
+                       refresh_schema=bool(w.get("added")), partition_by=spec.partition_by,
+                       written=w.get("partitions"), emptied=w.get("emptied"))
     log.info("%s: read %s, rejected %s, valid %s, duplicates removed %s, kept %s",
              spec.name, report.rows_read, report.rows_rejected, report.rows_valid,
              report.duplicates_removed, report.rows_kept)

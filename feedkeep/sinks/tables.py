@@ -130,6 +130,7 @@ def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
     kept = {tuple(r) for r in (written.get.get("parts") or [])}
     emptied = [p for p in affected if p not in kept]
+    written_parts = sorted(kept, key=str)
     if emptied:
         retired = f"{path.rstrip('/')}.__retired-{uuid.uuid4().hex[:12]}"
         for values in emptied:
@@ -138,7 +139,7 @@ def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool
                 _rename(spark, src, _partition_dir(retired, partition_by, values))
         if path_exists(spark, retired):
             _drop_retired(spark, retired)
-    return {"action": "merged", "partitions": affected, "emptied": emptied, "added": added}
+    return {"action": "merged", "partitions": written_parts, "emptied": emptied, "added": added}
 
 
 def _swap_in(df: DataFrame, path: str) -> None:
@@ -214,24 +215,43 @@ def _location(spark: SparkSession, name: str) -> str | None:
 
 
 def register_table(spark: SparkSession, database: str, table: str, path: str,
-                   partitioned: bool = True, refresh_schema: bool = False) -> bool:
+                   partitioned: bool = True, refresh_schema: bool = False,
+                   partition_by=(), written=None, emptied=None) -> bool:
     """Expose the table at ``path`` to SQL as ``database.table`` and sync its partitions.
 
     Creates the database and an external table if absent (the schema and
-    partition columns are read from the files). ``refresh_schema`` registers
-    it again, e.g. after a column was added. Problems are logged as warnings
-    and reported by the return value; they never fail a load.
+    partition columns are read from the files) and synchronises all
+    partitions. For a table already registered at ``path``, the partitions a
+    write touched can be passed instead (``written`` and ``emptied`` value
+    tuples for ``partition_by``): they are added and dropped directly rather
+    than listing every partition folder. ``refresh_schema`` registers the
+    table again, e.g. after a column was added. Problems are logged as
+    warnings and reported by the return value; they never fail a load.
     """
     name = f"{database}.{table}"
     try:
         parent = path.rstrip("/").rsplit("/", 1)[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{parent}/{database}.db'")
-        if spark.catalog.tableExists(name) and (
-                refresh_schema or _location(spark, name) != _qualified(spark, path)):
+        exists = spark.catalog.tableExists(name)
+        if exists and (refresh_schema or _location(spark, name) != _qualified(spark, path)):
             spark.sql(f"DROP TABLE {name}")  # external: the data stays
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-        if partitioned:
+            exists = False
+        if not exists:
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            if partitioned:
+                spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        elif partitioned and written is None and emptied is None:
             spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        elif partitioned:
+            def spec(values):
+                return ", ".join(f"{c} = " + ("NULL" if v is None else f"'{v}'")
+                                 for c, v in zip(partition_by, values))
+            if written:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS "
+                          + " ".join(f"PARTITION ({spec(v)})" for v in written))
+            if emptied:
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS "
+                          + ", ".join(f"PARTITION ({spec(v)})" for v in emptied))
         spark.sql(f"REFRESH TABLE {name}")
         return True
     except Exception as e:  # registration is best effort by design

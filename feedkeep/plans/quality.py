@@ -17,7 +17,7 @@ from feedkeep.functions.paths import file_name
 from feedkeep.operators.lineage import split_source_path as _split_path
 from feedkeep.operators.validate import check_range, check_types
 from feedkeep.sources.landing import (
-    CURRENT_ORDERS_SQL, FILES_SQL, ITEMS_BASE_SQL, ORDER_LINES_SQL, ORDERS_BASE_SQL,
+    CURRENT_ORDERS_SQL, FILES_SQL, ITEM_LINES_SQL, ITEMS_BASE_SQL, ORDER_LINES_SQL, ORDERS_BASE_SQL,
     CURRENT_PRODUCTS_SQL, LandingTables, with_views,
 )
 from feedkeep.spec import spec_for
@@ -291,3 +291,63 @@ FROM current_items WHERE order_date <> CAST(order_timestamp AS DATE)""")
 DUPLICATE_EVENTS_SQL = """
 SELECT file_id, any_value(path) AS path, count(*) AS deliveries
 FROM landed_files GROUP BY file_id HAVING count(*) > 1"""
+
+REJECTION_SUMMARY_SQL = with_views(FILES_SQL, ORDER_LINES_SQL, ITEM_LINES_SQL, """
+fails AS (
+  SELECT 'orders' AS dataset, file_id, unnest(list_filter([
+      CASE WHEN order_id IS NULL THEN 'order_id' END,
+      CASE WHEN user_id IS NULL THEN 'user_id' END,
+      CASE WHEN order_timestamp IS NULL THEN 'order_timestamp' END], lambda x: x IS NOT NULL)) AS rule
+  FROM order_flagged
+  UNION ALL
+  SELECT 'order_items', file_id, unnest(list_filter([
+      CASE WHEN order_item_id IS NULL THEN 'order_item_id' END,
+      CASE WHEN order_id IS NULL THEN 'order_id' END,
+      CASE WHEN order_timestamp IS NULL THEN 'order_timestamp' END], lambda x: x IS NOT NULL))
+  FROM item_flagged
+  UNION ALL
+  SELECT 'products', file_id, 'product_id' FROM product_rows WHERE product_id IS NULL)
+SELECT dataset, file_id, rule, count(*) AS lines FROM fails GROUP BY ALL""")
+
+DUPLICATE_KEY_REPORT_SQL = with_views(FILES_SQL, ORDER_LINES_SQL, ITEM_LINES_SQL, """
+keyed AS (
+  SELECT 'orders' AS dataset, r.order_id AS key_value, r.file_id,
+         to_json(struct_pack(r.order_num, r.order_id, r.user_id, r.order_timestamp_str,
+                             r.total_amount, r.date_str, r.promo_code)) AS version
+  FROM order_rows r JOIN order_flagged f USING (file_id, line_no) WHERE NOT f.bad
+  UNION ALL
+  SELECT 'order_items', r.id, r.file_id,
+         to_json(struct_pack(r.id, r.order_id, r.user_id, r.product_id, r.add_to_cart_order,
+                             r.reordered, r.order_timestamp, r.days_since_prior_order))
+  FROM order_item_rows r JOIN item_flagged f USING (file_id, line_no) WHERE NOT f.bad
+  UNION ALL
+  SELECT 'products', product_id, file_id,
+         to_json(struct_pack(product_id, department_id, department, product_name))
+  FROM product_rows WHERE product_id IS NOT NULL)
+SELECT dataset, key_value, count(*) AS copies, count(DISTINCT version) AS versions,
+       count(DISTINCT file_id) AS files
+FROM keyed GROUP BY dataset, key_value HAVING count(*) >= 2""")
+
+RESENT_FILES_SQL = with_views(FILES_SQL, """
+content AS (
+  SELECT 'orders' AS dataset, file_id, count(*) AS lines,
+         string_agg(to_json(struct_pack(line_no, order_num, order_id, user_id, order_timestamp_str,
+                                        total_amount, date_str, promo_code)), '|' ORDER BY line_no) AS body
+  FROM order_rows GROUP BY file_id
+  UNION ALL
+  SELECT 'order_items', file_id, count(*),
+         string_agg(to_json(struct_pack(line_no, id, order_id, user_id, product_id, add_to_cart_order,
+                                        reordered, order_timestamp, days_since_prior_order)), '|'
+                    ORDER BY line_no)
+  FROM order_item_rows GROUP BY file_id
+  UNION ALL
+  SELECT 'products', file_id, count(*),
+         string_agg(to_json(struct_pack(line_no, product_id, department_id, department, product_name)),
+                    '|' ORDER BY line_no)
+  FROM product_rows GROUP BY file_id),
+c AS (SELECT c.*, f.landed_at FROM content c JOIN files f USING (file_id))
+SELECT a.dataset, a.file_id, arg_min(b.file_id, (b.landed_at, b.file_id)) AS original_file_id,
+       any_value(a.lines) AS lines
+FROM c a JOIN c b ON a.dataset = b.dataset AND a.body = b.body
+ AND (b.landed_at, b.file_id) < (a.landed_at, a.file_id)
+GROUP BY a.dataset, a.file_id""")

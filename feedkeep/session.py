@@ -14,7 +14,8 @@ UTC = "UTC"
 
 def build_session(master: str = "local[*]", app: str = "feedkeep",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  warehouse_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the library expects.
 
     AQE stays on so joins pick broadcast or sort-merge from measured sizes
@@ -27,11 +28,16 @@ def build_session(master: str = "local[*]", app: str = "feedkeep",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (seen keys, open windows) lives in RocksDB, off the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     spark = builder.getOrCreate()
     if checkpoint_dir and not _checkpoint_dir(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)

@@ -24,7 +24,8 @@ def data_dir(name: str = "sf0.001") -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="feedkeep-tests-")
     s = build_session("local[4]", app="feedkeep-tests", shuffle_partitions=4,
-                      checkpoint_dir=os.path.join(scratch, "checkpoints"))
+                      checkpoint_dir=os.path.join(scratch, "checkpoints"),
+                      warehouse_dir=os.path.join(scratch, "warehouse"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

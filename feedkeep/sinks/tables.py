@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeep.operators.merge import evolve_schema, upsert
@@ -117,20 +117,27 @@ def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool
         merged = upsert(target, batch, keys)
         _swap_in(merged, path)
         return {"action": "merged", "partitions": None, "emptied": [], "added": added}
-    # Partitions to rewrite: the batch's, plus those a batch key moves out of.
-    moved_from = target.join(batch.select(*keys), keys, "left_semi").select(*partition_by)
-    affected = [tuple(r) for r in batch.select(*partition_by).union(moved_from).distinct().collect()]
+    # One pass over the target's key and partition columns finds, per
+    # partition, whether it holds batch keys (it must be rewritten) and
+    # whether it keeps any other row (else it empties unless the batch
+    # writes into it). Only partitions holding batch keys come back.
+    hits = batch.select(*keys).withColumn("_hit", F.lit(True))
+    marks = (target.select(*keys, *partition_by).join(hits, keys, "left")
+             .groupBy(*partition_by)
+             .agg(F.max(F.col("_hit").isNotNull()).alias("_touched"),
+                  F.max(F.col("_hit").isNull()).alias("_keeps"))
+             .filter(F.col("_touched")).collect())
+    batch_parts = {tuple(r) for r in batch.select(*partition_by).distinct().collect()}
+    touched = {tuple(r[c] for c in partition_by): r["_keeps"] for r in marks}
+    affected = sorted(batch_parts | set(touched), key=str)
+    emptied = [p for p, keeps in touched.items() if not keeps and p not in batch_parts]
+    written_parts = sorted(batch_parts | {p for p, keeps in touched.items() if keeps}, key=str)
     scope = _in_partitions(partition_by, affected)
-    written = Observation("merge_partitions")
-    rewritten = (upsert(target.filter(scope), batch, keys)
-                 .observe(written, F.collect_set(F.struct(*partition_by)).alias("parts")))
+    rewritten = upsert(target.filter(scope), batch, keys)
     # Partitions outside the rewrite may lack a newly added column on disk;
     # the table is read with mergeSchema, so their rows read it as NULL.
     (_balanced(rewritten, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-    kept = {tuple(r) for r in (written.get.get("parts") or [])}
-    emptied = [p for p in affected if p not in kept]
-    written_parts = sorted(kept, key=str)
     if emptied:
         retired = f"{path.rstrip('/')}.__retired-{uuid.uuid4().hex[:12]}"
         for values in emptied:

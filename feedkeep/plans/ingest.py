@@ -58,6 +58,12 @@ class LoadReport:
         return (self.dataset, self.status, self.rows_read, self.rows_rejected, self.rows_valid,
                 self.duplicates_removed, self.rows_kept)
 
+    def run_row(self, batch_id):
+        w = self.write or {}
+        return (batch_id, self.dataset, w.get("action"), self.rows_read, self.rows_rejected,
+                self.rows_valid, self.duplicates_removed, self.rows_kept,
+                len(w.get("partitions") or []), len(w.get("emptied") or []))
+
 
 def flag_batch(raw: DataFrame, spec: DatasetSpec, extra_rules=None) -> DataFrame:
     """Normalise a scanned batch and add the ``_bad`` flag from the spec's rules."""
@@ -247,3 +253,15 @@ def catalog_report(spark: SparkSession, specs) -> DataFrame:
         rows.append((spec.database, spec.name, int(n), int(parts)))
     return spark.createDataFrame(
         rows, "database string, table_name string, row_count bigint, partition_count bigint")
+
+
+RUNS_SCHEMA = ("batch_id bigint, dataset string, action string, rows_read bigint, "
+               "rows_rejected bigint, rows_valid bigint, duplicates_removed bigint, "
+               "rows_kept bigint, partitions_written int, partitions_emptied int")
+
+
+def run_report(spark: SparkSession, batches, reports) -> DataFrame:
+    """One row per batch run: its counts, the write action and the partitions
+    it wrote and emptied (a first load reports the partitions it created as 0)."""
+    return spark.createDataFrame(
+        [r.run_row(b) for (b, _), r in zip(batches, reports)], RUNS_SCHEMA)

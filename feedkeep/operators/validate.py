@@ -60,7 +60,11 @@ def check_types(types: dict[str, DataType | Column]) -> list[Rule]:
 
 
 def check_range(column: str, lo=None, hi=None) -> Rule:
-    """Violated when a non-NULL value lies outside the inclusive bounds ``[lo, hi]``."""
+    """Violated when a non-NULL value lies outside the inclusive bounds ``[lo, hi]``.
+
+    Apply it to a typed column (after parsing); comparing raw text with
+    numbers would make Spark cast the text and fail on bad values.
+    """
     c = F.col(column)
     out = F.lit(False)
     if lo is not None:

@@ -71,7 +71,7 @@ def products_per_department(products: DataFrame) -> DataFrame:
     return products.groupBy("department_id").agg(F.count(F.lit(1)).alias("products"))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- expected results as DuckDB SQL --------------------------------------------------
 
 DEPARTMENT_NAME_CONFLICTS_SQL = """
 SELECT department_id, count(DISTINCT department) AS names,

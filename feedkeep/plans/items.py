@@ -150,7 +150,7 @@ def approx_distinct_buyers(items: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("user_id", rsd).alias("buyers")))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- expected results as DuckDB SQL --------------------------------------------------
 
 PRODUCT_REORDER_RATE_SQL = with_views(*ITEMS_BASE_SQL, """
 SELECT product_id, count(*) AS items, count(reordered) AS known,

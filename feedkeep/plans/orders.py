@@ -221,7 +221,7 @@ def approx_amount_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFra
                     F.col("_q")[2].alias("p99")))
 
 
-# -- reference SQL (DuckDB) over the landing tables ---------------------------------
+# -- expected results as DuckDB SQL over the landing tables ----------------------------
 
 DAILY_REVENUE_SQL = with_views(*ORDERS_BASE_SQL, """
 SELECT order_date, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,

@@ -221,7 +221,7 @@ def resent_files(landing: LandingTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- expected results as DuckDB SQL --------------------------------------------------
 
 SPLIT_SOURCE_PATH_SQL = """
 SELECT DISTINCT file_id, path AS source_path, regexp_extract(path, '^[A-Za-z][A-Za-z0-9+.-]*://([^/]*)', 1)

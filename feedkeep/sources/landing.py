@@ -88,7 +88,7 @@ class LandingTables:
         return self.current(PRODUCTS.name)
 
 
-# -- reference SQL ---------------------------------------------------------------
+# -- expected results as DuckDB SQL --------------------------------------------------
 # DuckDB statements over the same tables (registered as views under their
 # names) that state what the current-version views above return. Tests compare
 # the Spark plans with them; each is a CTE list item, joined with commas after

@@ -107,6 +107,7 @@ def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool
     spark = _spark(batch)
     keys = [keys] if isinstance(keys, str) else list(keys)
     partition_by = list(partition_by)
+    recover_swap(spark, path)
     if not is_table(spark, path):
         create_table(batch, path, partition_by)
         return {"action": "created", "partitions": None, "emptied": []}
@@ -149,19 +150,47 @@ def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool
     return {"action": "merged", "partitions": written_parts, "emptied": emptied, "added": added}
 
 
+def recover_swap(spark: SparkSession, path: str) -> str | None:
+    """Finish or undo a table swap that a crash interrupted between its renames.
+
+    A swap writes ``<path>.__staging-<tag>`` completely, renames the table to
+    ``<path>.__previous-<tag>``, then the staging copy to ``<path>``. If the
+    table is missing but a previous copy exists, the swap rolls forward when
+    its staging copy was committed, and back otherwise. Returns what was done.
+    """
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__previous-*"))
+    if not found:
+        return None
+    prev = sorted((s.getPath() for s in found), key=lambda q: q.getName())[-1]
+    tag = prev.getName().rsplit("-", 1)[-1]
+    staging = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__staging-{tag}")
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(staging, "_SUCCESS")):
+        fs.rename(staging, p)
+        fs.delete(prev, True)
+        log.warning("finished an interrupted swap of %s", path)
+        return "forward"
+    fs.rename(prev, p)
+    log.warning("undid an interrupted swap of %s", path)
+    return "back"
+
+
 def _swap_in(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df`` without ever leaving it missing
     before the new copy is complete: write beside it, then swap by rename."""
     spark = _spark(df)
     tag = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.__staging-{tag}"
-    retired = f"{path.rstrip('/')}.__retired-{tag}"
+    previous = f"{path.rstrip('/')}.__previous-{tag}"
     df.write.mode("errorifexists").parquet(staging)
     if path_exists(spark, path):
-        _rename(spark, path, retired)
+        _rename(spark, path, previous)
     _rename(spark, staging, path)
-    if path_exists(spark, retired):
-        _drop_retired(spark, retired)
+    if path_exists(spark, previous):
+        _drop_retired(spark, previous)
 
 
 def write_append(df: DataFrame, path: str, partition_by=()) -> None:
@@ -175,18 +204,19 @@ def write_append(df: DataFrame, path: str, partition_by=()) -> None:
 def write_overwrite(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace the whole table with the batch; the old table stays until the new one is written."""
     spark = _spark(df)
+    recover_swap(spark, path)
     tag = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.__staging-{tag}"
     w = _balanced(df, partition_by).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(staging)
-    retired = f"{path.rstrip('/')}.__retired-{tag}"
+    previous = f"{path.rstrip('/')}.__previous-{tag}"
     if path_exists(spark, path):
-        _rename(spark, path, retired)
+        _rename(spark, path, previous)
     _rename(spark, staging, path)
-    if path_exists(spark, retired):
-        _drop_retired(spark, retired)
+    if path_exists(spark, previous):
+        _drop_retired(spark, previous)
 
 
 def write_rejects(df: DataFrame, path: str, batch_id=None, rows: int | None = None) -> bool:

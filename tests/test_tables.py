@@ -141,3 +141,21 @@ def test_products_keep_quoted_text_byte_for_byte(spark, scratch_dir):
                    ("2 ", " Dairy ", "  Açaí Bowl  ")]
     assert (report.rows_read, report.rows_rejected, report.rows_kept) == (3, 1, 2)
     assert spark.read.parquet(t).filter(F.col("_source_file").endswith("/p.csv")).count() == 2
+
+
+def test_interrupted_swap_is_recovered(spark, scratch_dir):
+    """A crash between the two renames of a swap leaves the table path missing."""
+    from feedkeep.sinks.tables import recover_swap
+    t = os.path.join(scratch_dir, "p")
+    schema = "product_id string, x string"
+    write_merge(spark.createDataFrame([("a", "1")], schema), t, ["product_id"])
+    # Roll back: only the previous copy is left.
+    os.rename(t, t + ".__previous-aaaa")
+    assert recover_swap(spark, t) == "back"
+    assert [tuple(r) for r in spark.read.parquet(t).collect()] == [("a", "1")]
+    # Roll forward: the staging copy was complete when the crash came.
+    spark.createDataFrame([("b", "2")], schema).write.parquet(t + ".__staging-bbbb")
+    os.rename(t, t + ".__previous-bbbb")
+    write_merge(spark.createDataFrame([("c", "3")], schema), t, ["product_id"])
+    assert sorted(tuple(r) for r in spark.read.parquet(t).collect()) == [("b", "2"), ("c", "3")]
+    assert not [d for d in os.listdir(scratch_dir) if "__" in d]

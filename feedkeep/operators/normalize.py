@@ -31,15 +31,27 @@ def type_text_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     return lines.withColumns(typed) if typed else lines
 
 
+def rename_drop(df: DataFrame, renames=(), drops=()) -> DataFrame:
+    """Rename columns (``(old, new)`` pairs) and drop others; absent names are ignored."""
+    present = {old: new for old, new in renames if old in df.columns}
+    if present:
+        df = df.withColumnsRenamed(present)
+    gone = [c for c in drops if c in df.columns]
+    return df.drop(*gone) if gone else df
+
+
+def project_output(df: DataFrame, columns) -> DataFrame:
+    """The published columns in their fixed order (lineage last); absent ones are skipped."""
+    return df.select(*[c for c in columns if c in df.columns])
+
+
 def normalise(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Rename keys, parse the event time, derive the partition date and decode flags.
 
     Raw text the quarantine needs is kept under ``event_time.raw_as``; columns
     named in ``spec.drops`` are removed. All expressions are built-in.
     """
-    for old, new in spec.renames:
-        if old in df.columns:
-            df = df.withColumnRenamed(old, new)
+    df = rename_drop(df, spec.renames)
     et = spec.event_time
     if et is not None:
         raw = F.col(et.source)
@@ -55,5 +67,4 @@ def normalise(df: DataFrame, spec: DatasetSpec) -> DataFrame:
         df = df.withColumns(cols)
     if spec.flags:
         df = df.withColumns({c: decode_flag(c) for c in spec.flags if c in df.columns})
-    drops = [c for c in spec.drops if c in df.columns]
-    return df.drop(*drops) if drops else df
+    return rename_drop(df, drops=spec.drops)

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from feedkeep.operators.dedup import keep_latest
 from feedkeep.operators.lineage import tag_ingestion_time
-from feedkeep.operators.normalize import normalise
+from feedkeep.operators.normalize import normalise, project_output
 from feedkeep.operators.validate import BAD, flag_rules, rejection_reason, rules_for
 from feedkeep.sinks.tables import (
     register_table, write_append, write_merge, write_overwrite, write_rejects,
@@ -137,8 +137,7 @@ def load_batch(spark: SparkSession, spec: DatasetSpec, raw: DataFrame, target: s
             *reject_cols, rejection_reason([], reason).alias("rejection_reason"))
         write_rejects(rejects, rejected, batch_id=batch_id, rows=report.rows_rejected)
         kept = tag_ingestion_time(dedup_batch(flagged.filter(~F.col(BAD)), spec), at)
-        batch = kept.select(*[c for c in spec.output if c in kept.columns]).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        batch = project_output(kept, spec.output).persist(StorageLevel.MEMORY_AND_DISK)
         report.rows_kept = batch.count()
         flagged.unpersist()
         report.duplicates_removed = report.rows_valid - report.rows_kept

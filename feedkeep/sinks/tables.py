@@ -17,8 +17,9 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedkeep.operators.merge import evolve_schema, upsert
 from feedkeep.sources.tables import _fs_and_path, is_table, path_exists
@@ -86,16 +87,6 @@ def _partition_dir(path: str, partition_by, values) -> str:
     return path.rstrip("/") + "/" + "/".join(f"{c}={enc(v)}" for c, v in zip(partition_by, values))
 
 
-def _in_partitions(partition_by, parts) -> Column:
-    cond = F.lit(False)
-    for values in parts:
-        one = F.lit(True)
-        for c, v in zip(partition_by, values):
-            one = one & F.col(c).eqNullSafe(F.lit(v))
-        cond = cond | one
-    return cond
-
-
 def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool = False
                 ) -> dict:
     """Create the table if absent, otherwise upsert ``batch`` by key.
@@ -111,19 +102,20 @@ def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool
     if not is_table(spark, path):
         create_table(batch, path, partition_by)
         return {"action": "created", "partitions": None, "emptied": []}
-    target = spark.read.option("mergeSchema", "true").parquet(path)
-    added = [c for c in batch.columns if c not in target.columns]
-    target, batch = evolve_schema(target, batch, allow_new_columns=evolve)
     if not partition_by:
-        merged = upsert(target, batch, keys)
-        _swap_in(merged, path)
+        target = spark.read.option("mergeSchema", "true").parquet(path)
+        added = [c for c in batch.columns if c not in target.columns]
+        target, batch = evolve_schema(target, batch, allow_new_columns=evolve)
+        _swap_in(upsert(target, batch, keys), path)
         return {"action": "merged", "partitions": None, "emptied": [], "added": added}
-    # One pass over the target's key and partition columns finds, per
-    # partition, whether it holds batch keys (it must be rewritten) and
+    # One pass over the target's key column (an explicit schema: no file
+    # footers are read; partition columns come from the folder names) finds,
+    # per partition, whether it holds batch keys (it must be rewritten) and
     # whether it keeps any other row (else it empties unless the batch
     # writes into it). Only partitions holding batch keys come back.
+    key_schema = StructType([batch.schema[k] for k in keys])
     hits = batch.select(*keys).withColumn("_hit", F.lit(True))
-    marks = (target.select(*keys, *partition_by).join(hits, keys, "left")
+    marks = (spark.read.schema(key_schema).parquet(path).join(hits, keys, "left")
              .groupBy(*partition_by)
              .agg(F.max(F.col("_hit").isNotNull()).alias("_touched"),
                   F.max(F.col("_hit").isNull()).alias("_keeps"))
@@ -133,8 +125,18 @@ def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool
     affected = sorted(batch_parts | set(touched), key=str)
     emptied = [p for p, keeps in touched.items() if not keeps and p not in batch_parts]
     written_parts = sorted(batch_parts | {p for p, keeps in touched.items() if keeps}, key=str)
-    scope = _in_partitions(partition_by, affected)
-    rewritten = upsert(target.filter(scope), batch, keys)
+    # Only the partitions being rewritten are read in full, and only their
+    # file footers are merged into the schema.
+    existing = [d for d in (_partition_dir(path, partition_by, v) for v in affected)
+                if path_exists(spark, d)]
+    if existing:
+        target = (spark.read.option("basePath", path).option("mergeSchema", "true")
+                  .parquet(*existing))
+    else:
+        target = spark.read.parquet(path).limit(0)
+    added = [c for c in batch.columns if c not in target.columns]
+    target, batch = evolve_schema(target, batch, allow_new_columns=evolve)
+    rewritten = upsert(target, batch, keys)
     # Partitions outside the rewrite may lack a newly added column on disk;
     # the table is read with mergeSchema, so their rows read it as NULL.
     (_balanced(rewritten, partition_by).write.mode("overwrite")

@@ -6,10 +6,9 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedkeep import jobs
-from feedkeep.sinks.tables import _in_partitions, create_table
+from feedkeep.sinks.tables import create_table, write_merge
 from feedkeep.sources.landing import LandingTables
 
 # Jobs that build ML models or write tables are checked by their own tests.
@@ -43,13 +42,19 @@ def test_dedup_limits_before_the_shuffle(spark, tables_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_merge_rewrite_scan_is_partition_pruned(spark, scratch_dir):
+def test_merge_reads_only_touched_partitions(spark, scratch_dir):
+    """A merge lists and reads only the partitions it rewrites."""
     t = os.path.join(scratch_dir, "t")
-    rows = [(f"k{i}", dt.date(2024, 1, 1 + i % 5)) for i in range(20)]
-    create_table(spark.createDataFrame(rows, "k string, d date"), t, ["d"])
-    scoped = spark.read.parquet(t).filter(_in_partitions(["d"], [(dt.date(2024, 1, 2),)]))
-    text = scoped._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-    assert "PartitionFilters: [" in text and "2024-01-02" in text
-    assert scoped.count() == 4
-    assert scoped.select(F.input_file_name()).distinct().count() >= 1
+    rows = [(f"k{i}", dt.date(2024, 1, 1 + i % 5), "old") for i in range(20)]
+    create_table(spark.createDataFrame(rows, "k string, d date, v string"), t, ["d"])
+    stamps = {d: os.path.getmtime(os.path.join(t, d)) for d in os.listdir(t) if d.startswith("d=")}
+    # k1 moves from 01-02 to 01-05; k2 is updated in place on 01-03.
+    batch = spark.createDataFrame([("k1", dt.date(2024, 1, 5), "new"),
+                                   ("k2", dt.date(2024, 1, 3), "new")], "k string, d date, v string")
+    report = write_merge(batch, t, ["k"], ["d"])
+    assert sorted(str(p[0]) for p in report["partitions"]) == ["2024-01-02", "2024-01-03", "2024-01-05"]
+    untouched = {"d=2024-01-01", "d=2024-01-04"}
+    assert all(os.path.getmtime(os.path.join(t, d)) == stamps[d] for d in untouched)
+    got = {r.k: (r.d, r.v) for r in spark.read.parquet(t).collect()}
+    assert len(got) == 20 and got["k1"] == (dt.date(2024, 1, 5), "new")
+    assert got["k2"] == (dt.date(2024, 1, 3), "new") and got["k6"] == (dt.date(2024, 1, 2), "old")

@@ -138,14 +138,20 @@ def load_batch(spark: SparkSession, spec: DatasetSpec, raw: DataFrame, target: s
         write_rejects(rejects, rejected, batch_id=batch_id, rows=report.rows_rejected)
         kept = tag_ingestion_time(dedup_batch(flagged.filter(~F.col(BAD)), spec), at)
         batch = project_output(kept, spec.output).persist(StorageLevel.MEMORY_AND_DISK)
-        report.rows_kept = batch.count()
+        # Counting per partition gives the kept rows and the batch's
+        # partitions (which a merge needs) in one job.
+        parts = (batch.groupBy(*spec.partition_by).agg(F.count(F.lit(1)).alias("_n")).collect()
+                 if spec.partition_by else batch.agg(F.count(F.lit(1)).alias("_n")).collect())
+        report.rows_kept = int(sum(r["_n"] for r in parts))
+        batch_parts = [tuple(r[c] for c in spec.partition_by) for r in parts]
         flagged.unpersist()
         report.duplicates_removed = report.rows_valid - report.rows_kept
         if report.rows_kept == 0 and mode != "overwrite" and is_table(spark, target):
             log.info("%s: nothing valid in this batch; table unchanged", spec.name)
             report.write = {"action": "none"}
         elif mode == "merge":
-            report.write = write_merge(batch, target, spec.keys, spec.partition_by, evolve=evolve)
+            report.write = write_merge(batch, target, spec.keys, spec.partition_by, evolve=evolve,
+                                       batch_partitions=batch_parts if spec.partition_by else None)
         elif mode == "append":
             write_append(batch, target, spec.partition_by)
             report.write = {"action": "appended"}

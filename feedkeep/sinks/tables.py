@@ -87,13 +87,15 @@ def _partition_dir(path: str, partition_by, values) -> str:
     return path.rstrip("/") + "/" + "/".join(f"{c}={enc(v)}" for c, v in zip(partition_by, values))
 
 
-def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool = False
-                ) -> dict:
+def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool = False,
+                batch_partitions=None) -> dict:
     """Create the table if absent, otherwise upsert ``batch`` by key.
 
     ``batch`` must hold unique, non-NULL keys. With ``evolve``, new batch
     columns are added to the table (older rows read NULL); a changed column
-    type always fails before anything is written. Returns what was done.
+    type always fails before anything is written. ``batch_partitions`` may
+    pass the batch's partition values when the caller already has them.
+    Returns what was done.
     """
     spark = _spark(batch)
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -120,7 +122,9 @@ def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool
              .agg(F.max(F.col("_hit").isNotNull()).alias("_touched"),
                   F.max(F.col("_hit").isNull()).alias("_keeps"))
              .filter(F.col("_touched")).collect())
-    batch_parts = {tuple(r) for r in batch.select(*partition_by).distinct().collect()}
+    if batch_partitions is None:
+        batch_partitions = batch.select(*partition_by).distinct().collect()
+    batch_parts = {tuple(r) for r in batch_partitions}
     touched = {tuple(r[c] for c in partition_by): r["_keeps"] for r in marks}
     affected = sorted(batch_parts | set(touched), key=str)
     emptied = [p for p, keeps in touched.items() if not keeps and p not in batch_parts]

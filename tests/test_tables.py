@@ -159,3 +159,26 @@ def test_interrupted_swap_is_recovered(spark, scratch_dir):
     write_merge(spark.createDataFrame([("c", "3")], schema), t, ["product_id"])
     assert sorted(tuple(r) for r in spark.read.parquet(t).collect()) == [("b", "2"), ("c", "3")]
     assert not [d for d in os.listdir(scratch_dir) if "__" in d]
+
+
+def test_table_scan_and_append(spark, scratch_dir):
+    from feedkeep.sinks.tables import write_append
+    from feedkeep.sources.tables import table_scan
+    t = os.path.join(scratch_dir, "t")
+    assert table_scan(spark, t) is None
+    rows = spark.createDataFrame([("a", dt.date(2024, 1, 1))], "k string, d date")
+    write_append(rows, t, ["d"])
+    write_append(rows, t, ["d"])
+    assert table_scan(spark, t).count() == 2
+    assert table_scan(spark, t, schema="k string, d date").columns == ["k", "d"]
+
+
+def test_inferred_csv_types_are_opt_in(spark, scratch_dir):
+    from feedkeep.sources.csv import csv_infer_schema
+    path = _csv(os.path.join(scratch_dir, "in"), "a.csv", "id,amount,name",
+                ["007,1.50,x", "8,2.25,y"])
+    df = csv_infer_schema(spark, path)
+    types = dict(df.dtypes)
+    # Inference turns the key 007 into the number 7: why it is not the default.
+    assert types["id"] == "int" and types["amount"] == "double"
+    assert sorted(r.id for r in df.collect()) == [7, 8]

@@ -125,6 +125,8 @@ def load_batch(spark: SparkSession, spec: DatasetSpec, raw: DataFrame, target: s
     ingestion instant (one per run otherwise).
     """
     mode = mode or spec.mode
+    if mode not in ("merge", "append", "overwrite"):
+        raise ValueError(f"unknown write mode {mode!r}")
     flagged = flag_batch(raw, spec).persist(StorageLevel.MEMORY_AND_DISK)
     batch = None
     try:
@@ -155,11 +157,9 @@ def load_batch(spark: SparkSession, spec: DatasetSpec, raw: DataFrame, target: s
         elif mode == "append":
             write_append(batch, target, spec.partition_by)
             report.write = {"action": "appended"}
-        elif mode == "overwrite":
+        else:
             write_overwrite(batch, target, spec.partition_by)
             report.write = {"action": "overwritten"}
-        else:
-            raise ValueError(f"unknown write mode {mode!r}")
     finally:
         if batch is not None:
             batch.unpersist()

@@ -12,17 +12,19 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
-def build_session(master: str = "local[*]", app: str = "feedkeep",
+def build_session(master: str | None = "local[*]", app: str = "feedkeep",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
                   warehouse_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the library expects.
 
     AQE stays on so joins pick broadcast or sort-merge from measured sizes
-    and skewed partitions are split at run time.
+    and skewed partitions are split at run time. ``master=None`` keeps the
+    master chosen by ``spark-submit``.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app)
+        builder.appName(app)
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

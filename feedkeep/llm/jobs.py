@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeep.llm import bpe, quality, shards, warc
+from feedkeep.llm import bpe, leaks, licenses, quality, shards, similar, warc
 from feedkeep.session import fresh_work_dir
 
 #: Rank file of the tokenizer, in the folder that TOKENIZER_DIR names.
@@ -52,3 +52,18 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how much each document repeats itself and judge it."""
     return quality.quality_rules(table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the licenses that each document names or quotes."""
+    return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the documents that quote benchmark items."""
+    return leaks.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Link near-duplicate documents and name the class of each."""
+    return similar.near_duplicates(table(spark, folder, "documents"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeep.llm import bpe, leaks, licenses, quality, shards, similar, warc
+from feedkeep.llm import bpe, leaks, licenses, quality, shards, similar, suffixes, warc
 from feedkeep.session import fresh_work_dir
 
 #: Rank file of the tokenizer, in the folder that TOKENIZER_DIR names.
@@ -67,3 +67,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Link near-duplicate documents and name the class of each."""
     return similar.near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 400 bytes that occur more than once and report what is left of each document."""
+    return suffixes.passage_report(table(spark, folder, "documents"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedkeep.llm import texts
 from feedkeep.llm.components import components
+from feedkeep.llm.frames import row_key
 from feedkeep.llm.texts import SPACED_WORD, SpanHash
 
 #: Words of a shingle, and the similarity from which two texts are linked.
@@ -155,13 +156,9 @@ def _compare(tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "links": links, "root": nodes[root]})
 
 
-def _row_key(id_col: str, text_col: str):
-    return F.xxhash64(F.col(id_col), F.col(text_col).cast("string"))
-
-
 def similar_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each row: its key ``row``, ``node`` (equal for equal shingle sets), ``root`` (its class) and ``n_links``."""
-    keyed = docs.select(_row_key(id_col, text_col).alias("row"), F.col(text_col).cast("string").alias("text"))
+    keyed = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).cast("string").alias("text"))
     signed = keyed.mapInArrow(_sign, "row long, node long, bands array<long>").checkpoint()
     sets = signed.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("row").alias("row"))
     banded = signed.join(sets.select("row"), "row", "left_semi").select("node", F.explode("bands").alias("band"))
@@ -209,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     # Rows equal in id and text have one key; they count as copies and come back as often.
     rows = similar_rows(docs, id_col, text_col)
-    named = docs.select(F.col(id_col).alias("id"), _row_key(id_col, text_col).alias("row"))
+    named = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"))
     joined = named.join(rows.dropDuplicates(["row"]), "row")
     firsts = joined.groupBy("root").agg(F.min("id").alias("class_id"))
     return joined.join(firsts, "root").select(F.col("id").alias(id_col), "class_id", "n_links")
@@ -218,7 +215,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each class the row with the smallest id stays, with all its columns."""
     rows = similar_rows(docs, id_col, text_col)
-    keyed = docs.withColumn("_row", _row_key(id_col, text_col))
+    keyed = docs.withColumn("_row", row_key(id_col, text_col))
     named = keyed.select("_row", F.col(id_col).alias("id")).join(rows.select(F.col("row").alias("_row"), "root"), "_row")
     stay = named.groupBy("root").agg(F.min_by("_row", F.struct(F.col("id").isNull(), "id", "_row")).alias("_row"))
     return keyed.join(stay.select("_row"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

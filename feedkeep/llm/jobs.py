@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeep.llm import bpe, leaks, licenses, quality, shards, similar, suffixes, warc
+from feedkeep.llm import bpe, language_model, leaks, licenses, quality, shards, similar, suffixes, warc
 from feedkeep.session import fresh_work_dir
 
 #: Rank file of the tokenizer, in the folder that TOKENIZER_DIR names.
@@ -72,3 +72,8 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages of 400 bytes that occur more than once and report what is left of each document."""
     return suffixes.passage_report(table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document by a language model trained on the others."""
+    return language_model.score_texts(table(spark, folder, "documents"))

@@ -163,3 +163,9 @@ def find_leaks(
     )
     best = judged.groupBy("doc", "item").agg(F.max("found").alias("found"))
     return best.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "found.first_word", "found.n_equal", "found.overlap")
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that quote no benchmark item, with all their columns; ids name documents."""
+    leaking = find_leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_leaking")).distinct()
+    return docs.join(leaking, F.col(id_col).eqNullSafe(F.col("_leaking")), "left_anti")

@@ -358,3 +358,26 @@ def passage_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     kind = chosen.schema[id_col].dataType.simpleString()
     return chosen.mapInArrow(report, f"`{id_col}` {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def cut_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with all their columns, their texts without the repeated passages.
+
+    A character goes if any of its bytes does. A text may end up empty; null stays null.
+    """
+    at = docs.columns.index(text_col)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = []
+            for text, ranges in zip(batch.column(at).to_pylist(), batch.column(len(docs_names)).to_pylist()):
+                if text is not None and ranges:
+                    data, stays = _kept(text.encode(), ranges)
+                    text = data[stays].tobytes().decode(errors="ignore")
+                left.append(text)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(left, pa.string()) if i == at else batch.column(i) for i in range(len(docs_names))], docs_names
+            )
+
+    docs_names = docs.columns
+    return _with_ranges(docs, id_col, text_col).select(*docs_names, "_ranges").mapInArrow(cut, docs.schema)

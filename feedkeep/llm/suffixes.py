@@ -271,8 +271,9 @@ def _judged(table: pa.Table) -> pa.RecordBatch:
     found = np.zeros((len(known), CHOICES), bool)
     with_bytes = np.flatnonzero([piece is not None for piece in pieces])
     own = groups[with_bytes]
-    alone = np.append(True, own[1:] != own[:-1]) & np.append(own[1:] != own[:-1], True)
-    many = with_bytes[~alone]
+    again = np.zeros(len(own) + 1, bool)
+    again[1:-1] = own[1:] == own[:-1]
+    many = with_bytes[again[:-1] | again[1:]] if len(own) else own
     if len(many):
         found[many] = repeated_passages(groups[many], [pieces[i] for i in many], before[many])
     d = np.arange(CHOICES)

@@ -28,8 +28,8 @@ SIZE = 16
 #: Tokens whose counts every task holds; those of rarer ones are joined.
 COMMON = 1 << 18
 #: Noise tokens for each batch of distinct examples, and the examples in one.
-NOISE, EXAMPLES = 64, 2048
-RATE = 0.1
+NOISE, EXAMPLES = 64, 1024
+RATE = 0.05
 OTHER = 0
 END = np.uint64(1)
 
@@ -85,7 +85,7 @@ class Model:
         self.before, self.after = self.values[: 2 * n].reshape(2, CLASSES, SIZE)
         self.bias = self.values[2 * n : 2 * n + CLASSES]
         self.far, self.near = self.values[2 * n + CLASSES :].reshape(2, SIZE)
-        self.steps = np.full(len(self.values), 1e-4, np.float32)
+        self.steps = np.full(len(self.values), 1e-9, np.float32)
         self.random = np.random.default_rng(11)
         self.cumulated = np.cumsum(frequency / frequency.sum())
         self.examples = 0

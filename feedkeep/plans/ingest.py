@@ -25,9 +25,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from feedkeep.operators.dedup import keep_latest
 from feedkeep.operators.lineage import tag_ingestion_time
 from feedkeep.operators.normalize import normalise, project_output
-from feedkeep.operators.validate import BAD, flag_rules, rejection_reason, rules_for
+from feedkeep.operators.validate import (
+    BAD, Rule, flag_rules, rejection_reason, rules_for, split_valid,
+)
 from feedkeep.sinks.tables import (
-    register_table, write_append, write_merge, write_overwrite, write_rejects,
+    archive_files, register_table, write_append, write_merge, write_overwrite, write_rejects,
 )
 from feedkeep.sources.csv import csv_scan
 from feedkeep.sources.tables import is_table
@@ -87,8 +89,8 @@ def scan_batch(spark: SparkSession, spec: DatasetSpec, source, columns: str = "d
                ) -> tuple[DataFrame, DatasetSpec]:
     """Scan a batch's CSV files with the spec's fixed schema.
 
-    ``columns`` says what happens when a file's header carries the spec's
-    optional trailing columns: ``drop`` (default) ignores them, ``evolve``
+    ``columns`` says what happens when lines fill the spec's optional
+    trailing columns: ``drop`` (default) ignores them, ``evolve``
     binds them, ``fail`` raises before anything is written. Returns the rows
     (header lines removed) and the spec they follow.
     """
@@ -97,37 +99,36 @@ def scan_batch(spark: SparkSession, spec: DatasetSpec, source, columns: str = "d
     if columns == "drop" or not spec.optional.fields:
         return csv_scan(spark, source, spec.schema), spec
     wide = spec.with_optional_columns()
-    rows = csv_scan(spark, source, wide.schema, header=False)
-    # A header line names its columns; the key's input column holds its own name.
-    key_in = dict((new, old) for old, new in spec.renames).get(spec.keys[0], spec.keys[0])
-    is_header = F.coalesce(F.col(key_in) == F.lit(key_in), F.lit(False))
+    # The header is skipped by place, so no data line can be taken for one.
+    rows = csv_scan(spark, source, wide.schema)
     extra = [f.name for f in spec.optional]
-    seen = rows.filter(is_header).agg(
-        *[F.count_if(F.col(c).isNotNull()).alias(c) for c in extra]).first()
-    data = rows.filter(~is_header)
+    seen = rows.agg(*[F.count(c).alias(c) for c in extra]).first()
     found = [c for c in extra if seen[c]]
     if found and columns == "fail":
         raise ValueError(f"{spec.name}: files add columns {found}; enable evolution to load them")
     if found:
-        return data, wide
-    return data.drop(*extra), spec
+        return rows, wide
+    return rows.drop(*extra), spec
 
 
 def load_batch(spark: SparkSession, spec: DatasetSpec, raw: DataFrame, target: str,
                rejected: str, *, at: _dt.datetime | None = None, batch_id=None,
                mode: str | None = None, evolve: bool = False, register: bool = True,
-               reason: str | None = DEFAULT_REJECTION_REASON) -> LoadReport:
+               reason: str | None = DEFAULT_REJECTION_REASON,
+               extra_rules: list[Rule] | None = None) -> LoadReport:
     """Validate, quarantine, deduplicate and write one batch; return its counts.
 
     ``mode`` (default ``spec.mode``): ``merge`` upserts by key, ``append`` adds
     the batch, ``overwrite`` replaces the table. ``batch_id`` keys the
     quarantine so a rerun replaces rather than repeats it; ``at`` fixes the
-    ingestion instant (one per run otherwise).
+    ingestion instant (one per run otherwise). ``extra_rules`` (types, ranges
+    or a caller's own) reject rows too; they name columns of the normalised
+    batch. ``reason=None`` lists the failed rules of each rejected row.
     """
     mode = mode or spec.mode
     if mode not in ("merge", "append", "overwrite"):
         raise ValueError(f"unknown write mode {mode!r}")
-    flagged = flag_batch(raw, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = flag_batch(raw, spec, extra_rules).persist(StorageLevel.MEMORY_AND_DISK)
     batch = None
     try:
         counts = flagged.agg(F.count(F.lit(1)).alias("read"),
@@ -135,10 +136,11 @@ def load_batch(spark: SparkSession, spec: DatasetSpec, raw: DataFrame, target: s
         report = LoadReport(spec.name, rows_read=counts["read"], rows_rejected=counts["rejected"])
         report.rows_valid = report.rows_read - report.rows_rejected
         reject_cols = [c for c in spec.reject_columns if c in flagged.columns]
-        rejects = flagged.filter(F.col(BAD)).select(
-            *reject_cols, rejection_reason([], reason).alias("rejection_reason"))
+        rules = rules_for(flagged, spec, extra_rules) if reason is None else []
+        valid, bad = split_valid(flagged)
+        rejects = bad.select(*reject_cols, rejection_reason(rules, reason).alias("rejection_reason"))
         write_rejects(rejects, rejected, batch_id=batch_id, rows=report.rows_rejected)
-        kept = tag_ingestion_time(dedup_batch(flagged.filter(~F.col(BAD)), spec), at)
+        kept = tag_ingestion_time(dedup_batch(valid, spec), at)
         batch = project_output(kept, spec.output).persist(StorageLevel.MEMORY_AND_DISK)
         # Counting per partition gives the kept rows and the batch's
         # partitions (which a merge needs) in one job.
@@ -181,11 +183,15 @@ def ingest(spark: SparkSession, spec: DatasetSpec, source, target: str, rejected
     """Load every CSV file under ``source`` as one batch into the table at ``target``.
 
     A read or table-write error fails the run. ``columns`` is passed to
-    :func:`scan_batch`; see :func:`load_batch` for the other options.
+    :func:`scan_batch`; with ``archive_dir``, the files that were read are
+    moved there after the load. See :func:`load_batch` for the other options.
     """
-    columns = options.pop("columns", "drop")
+    columns, archive_dir = options.pop("columns", "drop"), options.pop("archive_dir", None)
     raw, bound = scan_batch(spark, spec, source, columns)
-    return load_batch(spark, bound, raw, target, rejected, evolve=(columns == "evolve"), **options)
+    files = raw.inputFiles() if archive_dir else []
+    report = load_batch(spark, bound, raw, target, rejected, evolve=(columns == "evolve"), **options)
+    archive_files(spark, files, archive_dir)
+    return report
 
 
 def ingest_all(spark: SparkSession, loads, **options) -> DataFrame:

@@ -17,12 +17,14 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedkeep.operators.merge import evolve_schema, upsert
-from feedkeep.sources.tables import _fs_and_path, is_table, path_exists
+from feedkeep.sources.tables import (
+    SCHEMA_FILE, _fs_and_path, is_table, path_exists, store_schema, table_schema,
+)
 
 log = logging.getLogger(__name__)
 
@@ -57,10 +59,8 @@ def create_table(df: DataFrame, path: str, partition_by=()) -> None:
     """
     if path_exists(_spark(df), path):
         raise FileExistsError(f"{path} already exists; merge, append or overwrite instead")
-    w = _balanced(df, partition_by).write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    # A load that dies before the rename leaves no table behind, so it can be run again.
+    _replace(df, path, partition_by)
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -79,12 +79,19 @@ def _drop_retired(spark: SparkSession, retired: str) -> None:
     fs.delete(p, True)
 
 
-def _partition_dir(path: str, partition_by, values) -> str:
-    def enc(v):
-        if v is None:
-            return "__HIVE_DEFAULT_PARTITION__"
-        return str(v)
-    return path.rstrip("/") + "/" + "/".join(f"{c}={enc(v)}" for c, v in zip(partition_by, values))
+def _in_partitions(partition_by, values) -> Column:
+    """Whether a row's partition is one of the given value tuples; NULL is a value."""
+    if len(partition_by) == 1:
+        column, present = F.col(partition_by[0]), [v for (v,) in values if v is not None]
+        found = column.isin(present) if present else F.lit(False)
+        return found | column.isNull() if len(present) < len(values) else found
+    found = F.lit(False)
+    for row in values:
+        same = F.lit(True)
+        for name, value in zip(partition_by, row):
+            same = same & F.col(name).eqNullSafe(F.lit(value))
+        found = found | same
+    return found
 
 
 def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool = False,
@@ -104,55 +111,49 @@ def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool
     if not is_table(spark, path):
         create_table(batch, path, partition_by)
         return {"action": "created", "partitions": None, "emptied": []}
+    # The stored schema is the whole table's, whichever partitions this batch touches.
+    schema = table_schema(spark, path)
+    target = spark.read.schema(schema).parquet(path)
+    added = [c for c in batch.columns if c not in schema.names]
+    target, batch = evolve_schema(target, batch, allow_new_columns=evolve)
     if not partition_by:
-        target = spark.read.option("mergeSchema", "true").parquet(path)
-        added = [c for c in batch.columns if c not in target.columns]
-        target, batch = evolve_schema(target, batch, allow_new_columns=evolve)
-        _swap_in(upsert(target, batch, keys), path)
+        _replace(upsert(target, batch, keys), path)
         return {"action": "merged", "partitions": None, "emptied": [], "added": added}
-    # One pass over the target's key column (an explicit schema: no file
-    # footers are read; partition columns come from the folder names) finds,
-    # per partition, whether it holds batch keys (it must be rewritten) and
-    # whether it keeps any other row (else it empties unless the batch
-    # writes into it). Only partitions holding batch keys come back.
-    key_schema = StructType([batch.schema[k] for k in keys])
-    hits = batch.select(*keys).withColumn("_hit", F.lit(True))
-    marks = (spark.read.schema(key_schema).parquet(path).join(hits, keys, "left")
-             .groupBy(*partition_by)
-             .agg(F.max(F.col("_hit").isNotNull()).alias("_touched"),
-                  F.max(F.col("_hit").isNull()).alias("_keeps"))
-             .filter(F.col("_touched")).collect())
+    # The partitions holding batch keys: only the key column is read, and the
+    # semi join lets Spark cut the scan by the batch's keys.
+    names = [*keys, *(c for c in partition_by if c not in keys)]
+    placed = spark.read.schema(StructType([schema[c] for c in names])).parquet(path)
+    batch_keys = batch.select(*keys)
+    touched = {tuple(r) for r in placed.join(batch_keys, keys, "left_semi")
+               .select(*partition_by).distinct().collect()}
     if batch_partitions is None:
         batch_partitions = batch.select(*partition_by).distinct().collect()
     batch_parts = {tuple(r) for r in batch_partitions}
-    touched = {tuple(r[c] for c in partition_by): r["_keeps"] for r in marks}
-    affected = sorted(batch_parts | set(touched), key=str)
-    emptied = [p for p, keeps in touched.items() if not keeps and p not in batch_parts]
-    written_parts = sorted(batch_parts | {p for p, keeps in touched.items() if keeps}, key=str)
-    # Only the partitions being rewritten are read in full, and only their
-    # file footers are merged into the schema.
-    existing = [d for d in (_partition_dir(path, partition_by, v) for v in affected)
-                if path_exists(spark, d)]
-    if existing:
-        target = (spark.read.option("basePath", path).option("mergeSchema", "true")
-                  .parquet(*existing))
-    else:
-        target = spark.read.parquet(path).limit(0)
-    added = [c for c in batch.columns if c not in target.columns]
-    target, batch = evolve_schema(target, batch, allow_new_columns=evolve)
-    rewritten = upsert(target, batch, keys)
-    # Partitions outside the rewrite may lack a newly added column on disk;
-    # the table is read with mergeSchema, so their rows read it as NULL.
-    (_balanced(rewritten, partition_by).write.mode("overwrite")
+    # A partition that only loses rows empties unless it has others.
+    left = touched - batch_parts
+    keeps, gone = set(), []
+    if left:
+        inside = placed.filter(_in_partitions(partition_by, sorted(left, key=str)))
+        keeps = {tuple(r) for r in inside.join(batch_keys, keys, "left_anti")
+                 .select(*partition_by).distinct().collect()}
+        if left - keeps:
+            gone = (inside.filter(_in_partitions(partition_by, sorted(left - keeps, key=str)))
+                    .groupBy(*partition_by).agg(F.min("_metadata.file_path").alias("_file")).collect())
+    emptied = sorted(left - keeps, key=str)
+    written_parts = sorted(batch_parts | keeps, key=str)
+    # Only the partitions being rewritten are read in full.
+    affected = target.filter(_in_partitions(partition_by, sorted(batch_parts | touched, key=str)))
+    if added:
+        store_schema(spark, path, target.schema)
+    (_balanced(upsert(affected, batch, keys), partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-    if emptied:
+    if gone:
+        jvm = spark.sparkContext._jvm
         retired = f"{path.rstrip('/')}.__retired-{uuid.uuid4().hex[:12]}"
-        for values in emptied:
-            src = _partition_dir(path, partition_by, values)
-            if path_exists(spark, src):
-                _rename(spark, src, _partition_dir(retired, partition_by, values))
-        if path_exists(spark, retired):
-            _drop_retired(spark, retired)
+        for number, row in enumerate(gone):
+            folder = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row["_file"])).getParent()
+            _rename(spark, folder.toString(), f"{retired}/{number}")
+        _drop_retired(spark, retired)
     return {"action": "merged", "partitions": written_parts, "emptied": emptied, "added": added}
 
 
@@ -175,23 +176,29 @@ def recover_swap(spark: SparkSession, path: str) -> str | None:
     tag = prev.getName().rsplit("-", 1)[-1]
     staging = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__staging-{tag}")
     if fs.exists(jvm.org.apache.hadoop.fs.Path(staging, "_SUCCESS")):
-        fs.rename(staging, p)
-        fs.delete(prev, True)
-        log.warning("finished an interrupted swap of %s", path)
+        _rename(spark, staging.toString(), path)
+        # Another run made the earlier copy, so it is kept, under a name that no later recovery takes up.
+        kept = f"{path.rstrip('/')}.__superseded-{tag}"
+        _rename(spark, prev.toString(), kept)
+        log.warning("finished an interrupted swap of %s; the earlier copy is %s", path, kept)
         return "forward"
-    fs.rename(prev, p)
+    _rename(spark, prev.toString(), path)
     log.warning("undid an interrupted swap of %s", path)
     return "back"
 
 
-def _swap_in(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df`` without ever leaving it missing
-    before the new copy is complete: write beside it, then swap by rename."""
+def _replace(df: DataFrame, path: str, partition_by=()) -> None:
+    """Put ``df`` at ``path`` without ever leaving a table missing before the
+    new copy is complete: write beside it, then swap by rename."""
     spark = _spark(df)
     tag = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.__staging-{tag}"
     previous = f"{path.rstrip('/')}.__previous-{tag}"
-    df.write.mode("errorifexists").parquet(staging)
+    w = _balanced(df, partition_by).write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(staging)
+    store_schema(spark, staging, df.schema)
     if path_exists(spark, path):
         _rename(spark, path, previous)
     _rename(spark, staging, path)
@@ -201,6 +208,9 @@ def _swap_in(df: DataFrame, path: str) -> None:
 
 def write_append(df: DataFrame, path: str, partition_by=()) -> None:
     """Add the batch with no key matching (at-least-once if a batch is replayed)."""
+    spark = _spark(df)
+    if not path_exists(spark, path):
+        return create_table(df, path, partition_by)
     w = _balanced(df, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -209,20 +219,8 @@ def write_append(df: DataFrame, path: str, partition_by=()) -> None:
 
 def write_overwrite(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace the whole table with the batch; the old table stays until the new one is written."""
-    spark = _spark(df)
-    recover_swap(spark, path)
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.__staging-{tag}"
-    w = _balanced(df, partition_by).write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(staging)
-    previous = f"{path.rstrip('/')}.__previous-{tag}"
-    if path_exists(spark, path):
-        _rename(spark, path, previous)
-    _rename(spark, staging, path)
-    if path_exists(spark, previous):
-        _drop_retired(spark, previous)
+    recover_swap(_spark(df), path)
+    _replace(df, path, partition_by)
 
 
 def write_rejects(df: DataFrame, path: str, batch_id=None, rows: int | None = None) -> bool:
@@ -236,6 +234,10 @@ def write_rejects(df: DataFrame, path: str, batch_id=None, rows: int | None = No
     if rows is None:
         rows = 0 if df.isEmpty() else 1
     if rows == 0:
+        folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+        if batch_id is not None and path_exists(_spark(df), folder):
+            # This batch had rejects in an earlier run and has none now.
+            df.limit(0).write.mode("overwrite").options(**REJECT_CSV_OPTIONS).csv(folder)
         return False
     if batch_id is None:
         df.write.mode("append").options(**REJECT_CSV_OPTIONS).csv(path)
@@ -250,11 +252,18 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p))
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    return None
+def _described(spark: SparkSession, name: str) -> dict[str, str]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return {r["col_name"]: r["data_type"] for r in rows if r["col_name"] in ("Location", "Type")}
+
+
+def _columns(spark: SparkSession, path: str, partition_by) -> str:
+    """Column list and partitioning of a new catalog entry, from the whole table's schema."""
+    if not path_exists(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}"):
+        return ""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table_schema(spark, path))
+    parts = ", ".join(f"`{c}`" for c in partition_by)
+    return f"({columns}) USING parquet" + (f" PARTITIONED BY ({parts})" if parts else "")
 
 
 def register_table(spark: SparkSession, database: str, table: str, path: str,
@@ -276,19 +285,27 @@ def register_table(spark: SparkSession, database: str, table: str, path: str,
         parent = path.rstrip("/").rsplit("/", 1)[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{parent}/{database}.db'")
         exists = spark.catalog.tableExists(name)
-        if exists and (refresh_schema or _location(spark, name) != _qualified(spark, path)):
-            spark.sql(f"DROP TABLE {name}")  # external: the data stays
-            exists = False
+        if exists:
+            entry = _described(spark, name)
+            elsewhere = entry.get("Location") != _qualified(spark, path)
+            if entry.get("Type") != "EXTERNAL" and (elsewhere or refresh_schema):
+                log.warning("%s is a managed table of its own; it stays and %s is not registered", name, path)
+                return False
+            if elsewhere or refresh_schema:
+                spark.sql(f"DROP TABLE {name}")  # external: the data stays
+                exists = False
         if not exists:
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            columns = _columns(spark, path, partition_by) if partition_by or not partitioned else ""
+            spark.sql(f"CREATE TABLE {name} {columns or 'USING parquet'} LOCATION '{path}'")
             if partitioned:
                 spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
         elif partitioned and written is None and emptied is None:
             spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
         elif partitioned:
             def spec(values):
-                return ", ".join(f"{c} = " + ("NULL" if v is None else f"'{v}'")
-                                 for c, v in zip(partition_by, values))
+                text = [None if v is None else str(v).replace("\\", "\\\\").replace("'", "\\'") for v in values]
+                return ", ".join(f"`{c}` = " + ("NULL" if v is None else f"'{v}'")
+                                 for c, v in zip(partition_by, text))
             if written:
                 spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS "
                           + " ".join(f"PARTITION ({spec(v)})" for v in written))
@@ -300,3 +317,17 @@ def register_table(spark: SparkSession, database: str, table: str, path: str,
     except Exception as e:  # registration is best effort by design
         log.warning("could not register %s at %s: %s", name, path, e)
         return False
+
+
+def archive_files(spark: SparkSession, files, archive_dir: str | None) -> int:
+    """Move files, given by URI, below ``archive_dir``, each keeping its path; return how many.
+
+    A file that is no longer in its place, as after an earlier move, is left out.
+    """
+    jvm, moved = spark.sparkContext._jvm, 0
+    for file in files:
+        source = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        if path_exists(spark, source.toString()):
+            _rename(spark, source.toString(), archive_dir.rstrip("/") + source.toUri().getPath())
+            moved += 1
+    return moved

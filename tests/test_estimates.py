@@ -93,7 +93,9 @@ def test_reorder_prediction_beats_the_bar(spark, mid):
     flags = dict(duck.execute(LAST_ORDERS + """
         SELECT i.order_item_id, i.reordered FROM current_items i
         WHERE i.reordered IS NOT NULL AND i.order_id IN (SELECT order_id FROM last)""").fetchall())
-    got = {r.order_item_id: r.probability for r in jobs.reorder_prediction(spark, folder).collect()}
+    rows = jobs.reorder_prediction(spark, folder).collect()
+    got = {r.order_item_id: r.probability for r in rows}
+    assert len(rows) == len(got)
     assert got.keys() == flags.keys()
     assert all(0.0 <= p <= 1.0 for p in got.values())
     assert _auc([(got[k], flags[k]) for k in flags]) >= 0.65

@@ -158,7 +158,9 @@ def test_interrupted_swap_is_recovered(spark, scratch_dir):
     os.rename(t, t + ".__previous-bbbb")
     write_merge(spark.createDataFrame([("c", "3")], schema), t, ["product_id"])
     assert sorted(tuple(r) for r in spark.read.parquet(t).collect()) == [("b", "2"), ("c", "3")]
-    assert not [d for d in os.listdir(scratch_dir) if "__" in d]
+    # The copy that the interrupted run replaced is kept aside, and nothing else.
+    assert [d for d in os.listdir(scratch_dir) if "__" in d] == ["p.__superseded-bbbb"]
+    assert [tuple(r) for r in spark.read.parquet(t + ".__superseded-bbbb").collect()] == [("a", "1")]
 
 
 def test_table_scan_and_append(spark, scratch_dir):

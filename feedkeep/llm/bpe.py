@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -28,6 +28,22 @@ MEMO_SIZE = 1 << 19
 _NEVER = 1 << 60
 
 
+class _Memo(dict):
+    """Encodes each piece once; long pieces are not kept, and a full memo is emptied."""
+
+    def __init__(self, encode: Callable[[bytes], tuple[int, ...]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self.encode(piece.encode())
+        if len(piece) <= 64:
+            if len(self) >= MEMO_SIZE:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Codec:
     """Encoder and decoder for the lines ``base64(token) rank`` of a rank file."""
 
@@ -38,7 +54,8 @@ class Codec:
         self.split_text = regex.compile(pattern).findall
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._fits: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, tuple[int, ...]] = {}
+        self._pieces = _Memo(self.encode_piece)
+        self.written = {rank: str(rank) for rank in self.token_bytes}
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             if self.halves(rank) != (-1, -1):  # others appear only as whole pieces
@@ -130,23 +147,7 @@ class Codec:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text, without special tokens."""
-        pieces = self.split_text(text)
-        memo = self._pieces
-        try:
-            return list(chain.from_iterable(map(memo.__getitem__, pieces)))
-        except KeyError:
-            pass
-        ids: list[int] = []
-        for piece in pieces:
-            known = memo.get(piece)
-            if known is None:
-                known = self.encode_piece(piece.encode())
-                if len(piece) <= 64:
-                    if len(memo) >= MEMO_SIZE:
-                        memo.clear()
-                    memo[piece] = known
-            ids += known
-        return ids
+        return list(chain.from_iterable(map(self._pieces.__getitem__, self.split_text(text))))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
@@ -202,7 +203,7 @@ def round_trip(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col
 
     def row(own: Codec, text: str) -> tuple:
         ids = own.encode(text)
-        listed = ",".join(map(str, ids)).encode()
+        listed = ",".join(map(own.written.__getitem__, ids)).encode()
         return len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()
 
     return _mapped(docs, rank_file, id_col, text_col, columns, row)

@@ -145,11 +145,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
     links = sized.select("file", "split", "row", "size", F.coalesce(F.col("head_size") + F.col("length"), F.lit(0)).alias("record_size"))
     chain = links.groupBy("file").applyInPandas(_chain, "file string, row long, record long, parts long")
-    whole = (
-        parts.join(chain, ["file", "row"])
-        .groupBy("file", "record")
-        .agg(F.sort_array(F.collect_list(F.struct("row", "value"))).alias("texts"))
-        .select(F.array_join(F.transform("texts", lambda t: t["value"]), MAGIC).alias("value"))
+    joined = parts.join(chain, ["file", "row"])
+    # Only records that hold the magic text are in several parts and have to be put together.
+    several = joined.where("parts > 1").groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("row", "value"))).alias("texts"))
+    whole = joined.where("parts = 1").select("value").union(
+        several.select(F.array_join(F.transform("texts", lambda t: t["value"]), MAGIC))
     )
     field = lambda name: F.regexp_extract(head, rf"(?i)(?:^|\r\n){name}:[ \t]*([^\r\n]*)", 1)
     start = F.octet_length(head) + len(_BLANK) + 1

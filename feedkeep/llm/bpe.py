@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 #: Splits a text into the pieces that are encoded separately. Letters, the commonest, are tried first.
 PATTERN = r""" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 #: Entries of each memo in a Python worker; a full one is emptied.
-MEMO_SIZE = 1 << 19
+MEMO_SIZE = 1 << 17
 
 _NEVER = 1 << 60
 

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 
 #: Splits a text into the pieces that are encoded separately. Letters, the commonest, are tried first.
 PATTERN = r""" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
-#: Entries of each memo in a Python worker; a full one is emptied.
-MEMO_SIZE = 1 << 17
+#: Entries of each memo; a full one is emptied, and all are at the end of a task.
+MEMO_SIZE = 1 << 19
 
 _NEVER = 1 << 60
 
@@ -149,6 +149,11 @@ class Codec:
         """The ids of a text, without special tokens."""
         return list(chain.from_iterable(map(self._pieces.__getitem__, self.split_text(text))))
 
+    def forget(self) -> None:
+        """Empty the memos: the worker may live on with other work."""
+        self._pieces.clear()
+        self._fits.clear()
+
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
@@ -166,12 +171,15 @@ def _mapped(docs: DataFrame, rank_file: str, id_col: str, text_col: str, columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                rows = [row(own, text.as_py() or "") for text in part.column(1)]
-                made = [pa.array([r[i] for r in rows], kind) for i, (_, kind) in enumerate(columns.values())]
-                yield pa.RecordBatch.from_arrays([part.column(0), *made], [id_col, *columns])
+        try:
+            for batch in batches:
+                for first in range(0, batch.num_rows, 256):
+                    part = batch.slice(first, 256)
+                    rows = [row(own, text.as_py() or "") for text in part.column(1)]
+                    made = [pa.array([r[i] for r in rows], kind) for i, (_, kind) in enumerate(columns.values())]
+                    yield pa.RecordBatch.from_arrays([part.column(0), *made], [id_col, *columns])
+        finally:
+            own.forget()
 
     chosen = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()

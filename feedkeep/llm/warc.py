@@ -13,9 +13,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkeep.session import shared_dir
+
 MAGIC = "WARC/1.1\r\n"
 #: Records of one file at most.
 RECORDS_PER_FILE = 20_000
+#: Parts of records that hold the magic text, up to which their list is sent to every task instead of being shuffled.
+MAX_BROADCAST = 100_000
 _BLANK = "\r\n\r\n"
 
 
@@ -144,11 +148,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.when(length != "", length.cast("long")).alias("length"),
     )
     links = sized.select("file", "split", "row", "size", F.coalesce(F.col("head_size") + F.col("length"), F.lit(0)).alias("record_size"))
-    chain = links.groupBy("file").applyInPandas(_chain, "file string, row long, record long, parts long")
-    joined = parts.join(chain, ["file", "row"])
+    shared_dir(spark)
+    chain = links.groupBy("file").applyInPandas(_chain, "file string, row long, record long, parts long").checkpoint()
     # Only records that hold the magic text are in several parts and have to be put together.
-    several = joined.where("parts > 1").groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("row", "value"))).alias("texts"))
-    whole = joined.where("parts = 1").select("value").union(
+    split = chain.where("parts > 1")
+    if split.limit(MAX_BROADCAST + 1).count() <= MAX_BROADCAST:
+        split = F.broadcast(split)
+    several = parts.join(split, ["file", "row"]).groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("row", "value"))).alias("texts"))
+    whole = parts.join(chain.where("parts = 1"), ["file", "row"]).select("value").union(
         several.select(F.array_join(F.transform("texts", lambda t: t["value"]), MAGIC))
     )
     field = lambda name: F.regexp_extract(head, rf"(?i)(?:^|\r\n){name}:[ \t]*([^\r\n]*)", 1)

@@ -174,6 +174,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def payload_report(records: DataFrame) -> DataFrame:
     """Per record: its page id, and size and digest of its payload; a revisit has those of the record it refers to."""
+    shared_dir(records.sparkSession)
     page = lambda name: F.regexp_extract(name, "^<urn:page:(.*)>$", 1).cast("long")
     own = records.select(
         page("record_id").alias("page_id"),
@@ -181,7 +182,7 @@ def payload_report(records: DataFrame) -> DataFrame:
         payload_digest(F.col("payload")).alias("payload_digest"),
         "record_type",
         page("refers_to").alias("refers_to"),
-    )
+    ).checkpoint()  # both sides of the join below need it, without reading the payloads twice
     full = own.where("record_type = 'response'").dropDuplicates(["page_id"])
     full = full.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest"))
     return own.join(full, "refers_to", "left").select(

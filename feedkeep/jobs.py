@@ -7,19 +7,27 @@ Jobs pin the session time zone to UTC, the zone the feeds are written in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import logging
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedkeep.operators.normalize import type_text_lines
+from feedkeep.operators.validate import Rule, check_range
 from feedkeep.plans import baskets as basket_plans
 from feedkeep.plans import catalog as catalog_plans
+from feedkeep.plans import changes as change_plans
 from feedkeep.plans import items as item_plans
 from feedkeep.plans import models as model_plans
 from feedkeep.plans import orders as order_plans
 from feedkeep.plans import quality as quality_plans
-from feedkeep.session import fresh_work_dir, use_utc
+from feedkeep.plans import schemas as schema_plans
+from feedkeep.plans.ingest import load_batch
+from feedkeep.session import fresh_work_dir, shared_dir, use_utc
 from feedkeep.sinks.tables import create_table
 from feedkeep.sources.landing import LandingTables
+from feedkeep.spec import ORDERS
 
 log = logging.getLogger(__name__)
 
@@ -197,7 +205,8 @@ def next_basket_recommendation(spark: SparkSession, tables_dir: str) -> DataFram
     """Ten recommended products per customer for their last order."""
     t = _landing(spark, tables_dir)
     recs, held_out = model_plans.next_basket_recommendation(t.current_items(), t.current_orders())
-    recs = recs.cache()
+    shared_dir(spark)
+    recs = recs.checkpoint()
     log.warning("next_basket_recommendation: hit rate = %.4f",
                 model_plans.hit_rate(recs, held_out))
     return recs
@@ -263,6 +272,17 @@ def orphan_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_plans.orphan_order_items(t.current_items(), t.current_orders())
 
 
+def relink_orphan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that orphaned items may belong to, their ids differing only in spaces or leading zeros."""
+    t = _landing(spark, tables_dir)
+    return quality_plans.relink_orphan_items(t.current_items(), t.current_orders())
+
+
+def infer_feed_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names and types of each feed, from its headers and values."""
+    return schema_plans.infer_feed_schemas(_landing(spark, tables_dir))
+
+
 def orphan_product_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product ids referenced by current items but missing from the catalog."""
     t = _landing(spark, tables_dir)
@@ -304,3 +324,30 @@ def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files repeating an earlier file of the same feed exactly."""
     return quality_plans.resent_files(_landing(spark, tables_dir))
+
+
+# -- changes and checked loads -------------------------------------------------------
+
+def orders_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order that a day's merge inserts or changes, with its previous amount and time."""
+    return change_plans.orders_change_feed(_landing(spark, tables_dir).valid_lines("orders"))
+
+
+def load_orders_as_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all orders lines under type, range and key rules, with source columns on the table.
+
+    Rejected lines go to the quarantine with every rule that they break.
+    """
+    t = _landing(spark, tables_dir)
+    files = t.files("orders").select("file_id", F.col("path").alias("_source_file"))
+    lines = t.raw_lines("orders").withColumn("amount_text", F.col("total_amount")).join(files, "file_id", "left")
+    rules = [
+        Rule("amount_type", F.col("amount_text").isNotNull() & F.col("total_amount").isNull()),
+        Rule("amount_range", check_range("total_amount", 0, Decimal("99999999.99")).violated),
+        Rule("key_spaces", F.col("order_id").startswith(" ") | F.col("order_id").endswith(" ")),
+    ]
+    spec = ORDERS.with_source_columns()
+    work = fresh_work_dir(spark, "checked-orders")
+    load_batch(spark, spec, type_text_lines(lines, spec), f"{work}/orders", f"{work}/rejected",
+               reason=None, extra_rules=rules, register=False)
+    return spark.read.parquet(f"{work}/orders").select(*spec.output)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from feedkeep.operators.dedup import keep_latest
-from feedkeep.operators.lineage import tag_ingestion_time
+from feedkeep.operators.lineage import split_source_path, tag_ingestion_time
 from feedkeep.operators.normalize import normalise, project_output
 from feedkeep.operators.validate import (
     BAD, Rule, flag_rules, rejection_reason, rules_for, split_valid,
@@ -33,7 +33,7 @@ from feedkeep.sinks.tables import (
 )
 from feedkeep.sources.csv import csv_scan
 from feedkeep.sources.tables import is_table
-from feedkeep.spec import DEFAULT_REJECTION_REASON, DatasetSpec
+from feedkeep.spec import DEFAULT_REJECTION_REASON, SOURCE_LINEAGE, DatasetSpec
 
 log = logging.getLogger(__name__)
 
@@ -141,6 +141,9 @@ def load_batch(spark: SparkSession, spec: DatasetSpec, raw: DataFrame, target: s
         rejects = bad.select(*reject_cols, rejection_reason(rules, reason).alias("rejection_reason"))
         write_rejects(rejects, rejected, batch_id=batch_id, rows=report.rows_rejected)
         kept = tag_ingestion_time(dedup_batch(valid, spec), at)
+        if set(SOURCE_LINEAGE) & set(spec.output):
+            kept = split_source_path(kept, "_source_file").withColumn(
+                "ingestion_timestamp", F.col("_ingestion_timestamp_utc"))
         batch = project_output(kept, spec.output).persist(StorageLevel.MEMORY_AND_DISK)
         # Counting per partition gives the kept rows and the batch's
         # partitions (which a merge needs) in one job.

@@ -133,15 +133,14 @@ def approx_heavy_products(items: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of the items with a product.
 
     Per-product counts are combined map-side, so only one partial count per
-    product and task crosses the network. The threshold needs the total, a
-    single number computed first. The listed counts are exact, well inside
+    product and task crosses the network; their sum is the total that the
+    threshold needs. The listed counts are exact, well inside
     the tolerance an approximate answer is allowed.
     """
-    with_product = items.filter(F.col("product_id").isNotNull())
-    total = with_product.count()
-    return (with_product.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_items"))
-            .filter(F.col("est_items") >= F.lit(share * total))
-            .select("product_id", "est_items"))
+    counts = (items.filter(F.col("product_id").isNotNull())
+              .groupBy("product_id").agg(F.count(F.lit(1)).alias("est_items")))
+    total = counts.agg(F.sum("est_items")).scalar()
+    return counts.filter(F.col("est_items") >= F.lit(share) * total)
 
 
 def approx_distinct_buyers(items: DataFrame, rsd: float = 0.01) -> DataFrame:

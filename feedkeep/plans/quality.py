@@ -72,13 +72,9 @@ def duplicate_key_report(landing: LandingTables) -> DataFrame:
     """Keys held by more than one valid line, with distinct versions and files."""
     parts = []
     for dataset, key in KEY_TEXT.items():
-        raw_cols = [c for c in landing.raw_lines(dataset).columns if c not in ("file_id", "line_no")]
-        valid = landing.lines(dataset).filter(~F.col("_bad"))
-        # Typed columns replace some texts; join back the untouched text to compare versions.
-        raw = landing.raw_lines(dataset)
-        texts = raw.select("file_id", "line_no", F.col(key).alias("_key"),
-                           F.struct(*raw_cols).alias("_version"))
-        parts.append(valid.select("file_id", "line_no").join(texts, ["file_id", "line_no"])
+        # Typed columns replace some texts; the untouched ones tell versions apart.
+        valid = landing.lines(dataset, text_as="_version").filter(~F.col("_bad"))
+        parts.append(valid.select("file_id", "_version", F.col(f"_version.{key}").alias("_key"))
                      .groupBy("_key").agg(F.count(F.lit(1)).alias("copies"),
                                           F.count_distinct("_version").alias("versions"),
                                           F.count_distinct("file_id").alias("files"))
@@ -102,6 +98,18 @@ def orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
             .select("order_item_id", "order_id", "product_id"))
 
 
+def relink_orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orphaned items with each current order whose id differs only in outer spaces or leading zeros."""
+    bare = F.regexp_replace(F.trim("order_id"), "^0+", "").alias("_bare")
+    orphans = (items.join(orders.select("order_id"), "order_id", "left_anti")
+               .select("order_item_id", "order_id", F.col("user_id").alias("_item_user"), bare)
+               .filter("_bare <> ''"))
+    found = orders.select(F.col("order_id").alias("matched_order_id"), F.col("user_id").alias("_order_user"), bare)
+    return orphans.join(found, "_bare").select(
+        "order_item_id", "order_id", "matched_order_id",
+        (F.col("_item_user") == F.col("_order_user")).alias("same_user"))
+
+
 def orphan_product_refs(items: DataFrame, products: DataFrame) -> DataFrame:
     """Product ids named by current items but missing from the current catalog."""
     return (items.filter(F.col("product_id").isNotNull())
@@ -328,6 +336,12 @@ SELECT dataset, key_value, count(*) AS copies, count(DISTINCT version) AS versio
        count(DISTINCT file_id) AS files
 FROM keyed GROUP BY dataset, key_value HAVING count(*) >= 2""")
 
+RELINK_ORPHAN_ITEMS_SQL = with_views(*ITEMS_BASE_SQL, ORDER_LINES_SQL, CURRENT_ORDERS_SQL, """
+bare_orders AS (SELECT *, regexp_replace(trim(order_id, ' '), '^0+', '') AS bare FROM current_orders)
+SELECT i.order_item_id, i.order_id, o.order_id AS matched_order_id, i.user_id = o.user_id AS same_user
+FROM current_items i JOIN bare_orders o ON o.bare = regexp_replace(trim(i.order_id, ' '), '^0+', '')
+WHERE o.bare <> '' AND i.order_id NOT IN (SELECT order_id FROM current_orders)""")
+
 RESENT_FILES_SQL = with_views(FILES_SQL, """
 content AS (
   SELECT 'orders' AS dataset, file_id, count(*) AS lines,

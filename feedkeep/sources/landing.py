@@ -53,15 +53,19 @@ class LandingTables:
         """The text lines of a dataset's files, exactly as stored."""
         return self.table(LINE_TABLES[dataset])
 
-    def lines(self, dataset: str, spec: DatasetSpec | None = None) -> DataFrame:
+    def lines(self, dataset: str, spec: DatasetSpec | None = None, text_as: str | None = None) -> DataFrame:
         """Typed, normalised and flagged lines with their file's arrival data.
 
         Adds ``landed_at``, ``path`` and ``_source_file`` from the file and a
-        ``_bad`` flag from the dataset's rules; every line is kept.
+        ``_bad`` flag from the dataset's rules; every line is kept. With
+        ``text_as``, a column of that name holds the fields as written.
         """
         spec = spec or spec_for(dataset)
         files = self.files(dataset).select("file_id", "landed_at", "path")
-        raw = self.raw_lines(dataset).join(files, "file_id", "left")
+        raw = self.raw_lines(dataset)
+        if text_as:
+            raw = raw.withColumn(text_as, F.struct(*[c for c in raw.columns if c not in ("file_id", "line_no")]))
+        raw = raw.join(files, "file_id", "left")
         typed = normalise(type_text_lines(raw, spec), spec).withColumn("_source_file", F.col("path"))
         return flag_rules(typed, rules_for(typed, spec))
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 LINEAGE = ("_ingestion_timestamp_utc", "_source_file")
+SOURCE_LINEAGE = ("ingestion_timestamp", "source_path", "source_bucket", "source_file_name")
 # The reason written on every rejected row, as the original job wrote it.
 DEFAULT_REJECTION_REASON = "Null key or invalid timestamp"
 
@@ -73,6 +74,12 @@ class DatasetSpec:
             raise ValueError(f"unknown write mode {mode!r}")
         return replace(self, mode=mode)
 
+    def with_source_columns(self) -> "DatasetSpec":
+        """The spec with the load time and the parts of the source path as its lineage columns."""
+        from dataclasses import replace
+        data = tuple(c for c in self.output if c not in LINEAGE)
+        return replace(self, output=data + SOURCE_LINEAGE)
+
     def with_optional_columns(self) -> "DatasetSpec":
         """The spec with its optional trailing columns bound and published."""
         from dataclasses import replace

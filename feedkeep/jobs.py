@@ -23,6 +23,7 @@ from feedkeep.plans import models as model_plans
 from feedkeep.plans import orders as order_plans
 from feedkeep.plans import quality as quality_plans
 from feedkeep.plans import schemas as schema_plans
+from feedkeep.plans import summaries as summary_plans
 from feedkeep.plans.ingest import load_batch
 from feedkeep.session import fresh_work_dir, shared_dir, use_utc
 from feedkeep.sinks.tables import create_table
@@ -333,6 +334,12 @@ def orders_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_plans.orders_change_feed(_landing(spark, tables_dir).valid_lines("orders"))
 
 
+def incremental_department_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales per department, kept current while items and catalogs land day by day."""
+    t = _landing(spark, tables_dir)
+    return summary_plans.department_sales_by_day(t.valid_lines("order_items"), t.valid_lines("products"))
+
+
 def load_orders_as_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all orders lines under type, range and key rules, with source columns on the table.
 

@@ -98,16 +98,22 @@ def scan_batch(spark: SparkSession, spec: DatasetSpec, source, columns: str = "d
         raise ValueError(f"columns must be drop, evolve or fail, not {columns!r}")
     if columns == "drop" or not spec.optional.fields:
         return csv_scan(spark, source, spec.schema), spec
-    wide = spec.with_optional_columns()
     # The header is skipped by place, so no data line can be taken for one.
-    rows = csv_scan(spark, source, wide.schema)
+    return settle_columns(csv_scan(spark, source, spec.with_optional_columns().schema), spec, columns)
+
+
+def settle_columns(rows: DataFrame, spec: DatasetSpec, columns: str) -> tuple[DataFrame, DatasetSpec]:
+    """Decide by the lines of one batch, read with the optional columns, which columns it has.
+
+    A batch whose optional columns are all empty follows the plain spec.
+    """
     extra = [f.name for f in spec.optional]
     seen = rows.agg(*[F.count(c).alias(c) for c in extra]).first()
     found = [c for c in extra if seen[c]]
     if found and columns == "fail":
         raise ValueError(f"{spec.name}: files add columns {found}; enable evolution to load them")
     if found:
-        return rows, wide
+        return rows, spec.with_optional_columns()
     return rows.drop(*extra), spec
 
 
@@ -187,13 +193,18 @@ def ingest(spark: SparkSession, spec: DatasetSpec, source, target: str, rejected
 
     A read or table-write error fails the run. ``columns`` is passed to
     :func:`scan_batch`; with ``archive_dir``, the files that were read are
-    moved there after the load. See :func:`load_batch` for the other options.
+    moved there after the load, keeping their path below ``archive_root``.
+    ``on_loaded`` is called with the report before they move; if it raises,
+    they stay. See :func:`load_batch` for the other options.
     """
     columns, archive_dir = options.pop("columns", "drop"), options.pop("archive_dir", None)
+    archive_root, on_loaded = options.pop("archive_root", None), options.pop("on_loaded", None)
     raw, bound = scan_batch(spark, spec, source, columns)
     files = raw.inputFiles() if archive_dir else []
     report = load_batch(spark, bound, raw, target, rejected, evolve=(columns == "evolve"), **options)
-    archive_files(spark, files, archive_dir)
+    if on_loaded:
+        on_loaded(report)
+    archive_files(spark, files, archive_dir, archive_root)
     return report
 
 

@@ -136,9 +136,7 @@ def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool
         inside = placed.filter(_in_partitions(partition_by, sorted(left, key=str)))
         keeps = {tuple(r) for r in inside.join(batch_keys, keys, "left_anti")
                  .select(*partition_by).distinct().collect()}
-        if left - keeps:
-            gone = (inside.filter(_in_partitions(partition_by, sorted(left - keeps, key=str)))
-                    .groupBy(*partition_by).agg(F.min("_metadata.file_path").alias("_file")).collect())
+        gone = _partition_files(inside, partition_by, left - keeps)
     emptied = sorted(left - keeps, key=str)
     written_parts = sorted(batch_parts | keeps, key=str)
     # Only the partitions being rewritten are read in full.
@@ -147,16 +145,47 @@ def write_merge(batch: DataFrame, path: str, keys, partition_by=(), evolve: bool
         store_schema(spark, path, target.schema)
     (_balanced(upsert(affected, batch, keys), partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-    if gone:
-        jvm = spark.sparkContext._jvm
-        retired = f"{path.rstrip('/')}.__retired-{uuid.uuid4().hex[:12]}"
-        for number, row in enumerate(gone):
-            folder = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row["_file"])).getParent()
-            _rename(spark, folder.toString(), f"{retired}/{number}")
-        _drop_retired(spark, retired)
+    _retire_partitions(spark, path, gone)
     return {"action": "merged", "partitions": written_parts, "emptied": emptied, "added": added}
 
 
+def _partition_files(rows: DataFrame, partition_by, values) -> list:
+    """One file of each of the given partitions of a table, to find their folders by."""
+    if not values:
+        return []
+    return (rows.filter(_in_partitions(partition_by, sorted(values, key=str)))
+            .groupBy(*partition_by).agg(F.min("_metadata.file_path").alias("_file")).collect())
+
+
+def _retire_partitions(spark: SparkSession, path: str, files: list) -> None:
+    """Move the partition folders that hold these files aside, then drop them."""
+    if not files:
+        return
+    jvm = spark.sparkContext._jvm
+    retired = f"{path.rstrip('/')}.__retired-{uuid.uuid4().hex[:12]}"
+    for number, row in enumerate(files):
+        folder = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row["_file"])).getParent()
+        _rename(spark, folder.toString(), f"{retired}/{number}")
+    _drop_retired(spark, retired)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by, values) -> None:
+    """Make ``df`` the whole content of the given partitions; those without rows in it go.
+
+    ``values`` are tuples for ``partition_by`` and cover every row of ``df``.
+    """
+    spark, partition_by = _spark(df), list(partition_by)
+    recover_swap(spark, path)
+    if not is_table(spark, path):
+        return create_table(df, path, partition_by)
+    filled = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
+    old = spark.read.schema(table_schema(spark, path)).parquet(path)
+    gone = _partition_files(old, partition_by, set(values) - filled)
+    (_balanced(df, partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    _retire_partitions(spark, path, gone)
+
+
 def recover_swap(spark: SparkSession, path: str) -> str | None:
     """Finish or undo a table swap that a crash interrupted between its renames.
 
@@ -247,6 +276,16 @@ def write_rejects(df: DataFrame, path: str, batch_id=None, rows: int | None = No
     return True
 
 
+def replace_rejects(df: DataFrame, path: str) -> str:
+    """Make ``df`` the quarantine at ``path``; return where its earlier content is kept."""
+    spark, tag = _spark(df), uuid.uuid4().hex[:12]
+    staging, earlier = (f"{path.rstrip('/')}.__{kind}-{tag}" for kind in ("staging", "earlier"))
+    df.write.mode("errorifexists").options(**REJECT_CSV_OPTIONS).csv(staging)
+    _rename(spark, path, earlier)
+    _rename(spark, staging, path)
+    return earlier
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     fs, p = _fs_and_path(spark, path)
     return str(fs.makeQualified(p))
@@ -319,15 +358,19 @@ def register_table(spark: SparkSession, database: str, table: str, path: str,
         return False
 
 
-def archive_files(spark: SparkSession, files, archive_dir: str | None) -> int:
-    """Move files, given by URI, below ``archive_dir``, each keeping its path; return how many.
+def archive_files(spark: SparkSession, files, archive_dir: str | None, root: str | None = None) -> int:
+    """Move files, given by URI, below ``archive_dir``, each keeping its path below ``root``; return how many.
 
     A file that is no longer in its place, as after an earlier move, is left out.
     """
     jvm, moved = spark.sparkContext._jvm, 0
+    above = _fs_and_path(spark, root)[1].toUri().getPath().rstrip("/") if root else ""
     for file in files:
         source = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
         if path_exists(spark, source.toString()):
-            _rename(spark, source.toString(), archive_dir.rstrip("/") + source.toUri().getPath())
+            place = source.toUri().getPath()
+            if not place.startswith(above + "/"):
+                raise ValueError(f"{place} is not below {root}")
+            _rename(spark, source.toString(), archive_dir.rstrip("/") + place[len(above):])
             moved += 1
     return moved

@@ -128,7 +128,7 @@ def read_windows(windows: DataFrame) -> DataFrame:
     ``targets`` the texts under the loss mask, both unescaped and in order.
     """
     marked = F.slice(F.split("formatted", F.lit(END), -1), F.col("n_repeated") + 1, F.col("n_turns") - F.col("n_repeated"))
-    head = r"(?s)^<turn ((?:[^\\>]|\\.)*)>"
+    head = r"(?s)^<turn ((?:[^\\>]++|\\.)*+)>"  # possessive, so that a very long role needs no deep stack
     turns = F.transform(
         marked,
         lambda t: F.struct(

@@ -77,13 +77,13 @@ def test_shards_are_even_and_an_edit_moves_few_slots(spark, docs, scratch_dir):
 def test_chat_windows_give_back_all_turns_and_each_target_once(spark):
     tricky = "\\### <turn user> </turn>\n\\\\ \\t"
     said = [(1, 0, "system", "be brief"), *((1, i, ["assistant", "user"][i % 2], f"{tricky} {i} " * 9) for i in range(1, 30))]
-    said += [(2, None, None, None), (2, 0, "assistant", ""), (2, 0, "assistant", ""), (None, 1, "a>b\\", tricky)]
+    said += [(2, None, None, None), (2, 0, "assistant", ""), (2, 0, "assistant", ""), (None, 1, "a>b\\", tricky), (3, 1, "r>" * 20_000, tricky)]
     made = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
     windows = chat.chat_windows(made, budget=200, history=120)
     assert windows.where("conv_id = 1").count() > 3 and windows.agg(F.sum("n_repeated")).first()[0] > 5
     assert windows.where("conv_id = 1 and not startswith(formatted, '<turn system>')").count() == 0
     got = {r.conv_id: r for r in chat.conversation_digests(windows).collect()}
-    for conv in (1, 2, None):
+    for conv in (1, 2, 3, None):
         turns = [(r or "", t or "") for c, _, r, t in said if c == conv]
         targets = "".join(t for r, t in turns if r == "assistant")
         assert got[conv].n_turns == len(turns) and got[conv].loss_chars == len(targets)

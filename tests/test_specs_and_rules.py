@@ -6,6 +6,7 @@ Rows are small made-up examples.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,11 +36,11 @@ def test_specs_describe_the_feeds():
 def test_orders_need_keys_and_a_readable_time(spark):
     # Made-up lines: only NULL keys and unreadable times are invalid; blanks are text.
     lines = {
-        "fine": ("7", "a-17", "400", "2024-02-29T23:59:59", "12.50", "2024-02-29"),
-        "blank key": ("8", " ", "", "2024-02-10T08:15:00", "3.00", "2024-02-10"),
-        "no key": ("9", None, "401", "2024-02-11T08:15:00", "3.00", "2024-02-11"),
-        "space in time": ("10", "a-20", "402", "2024-02-12 08:15:00", "3.00", "2024-02-12"),
-        "impossible date": ("11", "a-21", None, "2023-02-29T08:15:00", "3.00", "2023-02-29"),
+        "fine": ("7", "a-17", "400", "2024-02-29T23:59:59", Decimal("12.50"), "2024-02-29"),
+        "blank key": ("8", " ", "", "2024-02-10T08:15:00", Decimal("3.00"), "2024-02-10"),
+        "no key": ("9", None, "401", "2024-02-11T08:15:00", Decimal("3.00"), "2024-02-11"),
+        "space in time": ("10", "a-20", "402", "2024-02-12 08:15:00", Decimal("3.00"), "2024-02-12"),
+        "impossible date": ("11", "a-21", None, "2023-02-29T08:15:00", Decimal("3.00"), "2023-02-29"),
     }
     df = spark.createDataFrame(list(lines.values()), ORDERS.schema).withColumn("_source_file", F.lit("f"))
     valid, rejected = split_valid(flag_batch(df, ORDERS))

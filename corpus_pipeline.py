@@ -25,8 +25,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def without_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts."""
-    return suffixes.cut_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut passages of more than 50 words that occur more than once out of the texts."""
+    return suffixes.cut_passages(docs, n_words=51).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

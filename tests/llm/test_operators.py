@@ -16,6 +16,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedkeep.llm import bpe, chat, language_model, leaks, licenses, quality, shards, similar, suffixes, warc
 from feedkeep.llm.jobs import rank_path
 
@@ -167,6 +168,19 @@ def test_repeated_passages_are_exact(docs, rows, group, monkeypatch):
     assert Counter(tuple(r) for r in suffixes.passage_report(docs).collect()) == want
 
 
+@pytest.mark.parametrize("group", [4096, 2])
+def test_passages_of_many_words_are_cut_and_no_others(spark, group, monkeypatch):
+    monkeypatch.setattr(suffixes, "GROUP", group)
+    exact, short, other, tiny = prose(20, 51), prose(21, 50), prose(22, 50), " ".join("abcdefghijklmnopqrstuvwxyzéABCDEFGHIJKLMNOPQRSTUVWX")
+    own = [prose(30 + i, 60) for i in range(12)]
+    made = [f"{own[0]} {exact} {own[1]}", f"{own[2]}\n{exact}\n{own[3]}", f"{own[4]} {short} {other} {own[5]}", f"{short} {own[6]}"]
+    made += [f"{own[7]} {other}", f"{tiny} {own[8]}", f"{own[9]} {tiny}", f"{own[10]} x{exact}", None, ""]
+    left = [t and t.replace(exact, "").replace(tiny, "") for t in made]
+    left[7] = made[7]  # its first word is another one
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id int, text string")
+    assert {r.doc_id: r.text for r in corpus_pipeline.without_passages(spark, docs, "").collect()} == dict(enumerate(left))
+
+
 def test_suffixes_are_sorted():
     pick = random.Random(3)
     start = b"p" * suffixes.ANCHOR

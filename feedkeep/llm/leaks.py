@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedkeep.llm import texts
+from feedkeep.llm.frames import row_key
 from feedkeep.llm.texts import PLAIN_WORD
 
 #: Windows of ten words; words under 0 are ignored.
@@ -90,18 +91,8 @@ def _hits(first: int, words: np.ndarray, bounds: np.ndarray, known: np.ndarray)
         yield first + text[a], start - bounds[text[a]], words[start:end].view(np.int64), places[a:b] - start, keys[a:b]
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text: str = "text"
-) -> DataFrame:
-    """One row per document and benchmark item that it quotes, even with single words replaced.
-
-    Returns the document's id, the item's id, ``first_word`` (where the best
-    stretch's item would begin in the document; below 0 if its start is cut
-    off), ``n_equal`` words and ``overlap``, the stretch's score. Words are
-    runs of letters and digits without regard to A-Z or a-z. Null and empty
-    texts quote nothing, nor does an item of fewer words than a window. Rows
-    that repeat an id count as one document. Other columns are ignored.
-    """
+def _matches(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text: str) -> DataFrame:
+    """The places where documents quote items: the document's key ``row`` and id ``doc``, the ``item``, and what was ``found``."""
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text).cast("string").alias("text"))
     kind = items.schema["item"].dataType.simpleString()
     items = items.mapInArrow(_item_rows, f"item {kind}, item_words array<long>, seeds array<long>")
@@ -123,20 +114,20 @@ def find_leaks(
                 found = list(zip(*_hits(chunk.first, words, bounds, bits)))
                 if found:
                     text, first, near, places, keys = found
-                    columns = [batch.column(0).take(pa.array(text, pa.int64())), pa.array(first, pa.int64())]
+                    columns = [*(batch.column(i).take(pa.array(text, pa.int64())) for i in (0, 2)), pa.array(first, pa.int64())]
                     columns += [pa.array(x, longs) for x in (near, places, keys)]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc", "first", "words", "places", "keys"])
+                    yield pa.RecordBatch.from_arrays(columns, ["doc", "row", "first", "words", "places", "keys"])
 
-    chosen = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    chosen = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"), row_key(id_col, text_col).alias("row"))
     doc_kind = chosen.schema["doc"].dataType.simpleString()
-    near = chosen.mapInArrow(search, f"doc {doc_kind}, first long, words array<long>, places array<long>, keys array<long>")
+    near = chosen.mapInArrow(search, f"doc {doc_kind}, row long, first long, words array<long>, places array<long>, keys array<long>")
     few = seeds.select("seed").limit(MAX_BROADCAST + 1).count() <= MAX_BROADCAST
     small = F.broadcast if few else (lambda df: df)
     hits = (
-        near.select("doc", "first", "words", F.inline(F.arrays_zip("places", F.col("keys").alias("seed"))))
+        near.select("doc", "row", "first", "words", F.inline(F.arrays_zip("places", F.col("keys").alias("seed"))))
         .join(small(seeds.select("seed", "item", "at")), "seed")
-        .select("doc", "item", "first", "words", (F.col("places") - F.col("at")).alias("shift"))
-        .dropDuplicates(["doc", "item", "first", "shift"])
+        .select("doc", "row", "item", "first", "words", (F.col("places") - F.col("at")).alias("shift"))
+        .dropDuplicates(["row", "item", "first", "shift"])
     )
     same = F.transform("item_words", lambda w, i: F.coalesce(F.get("words", (F.col("shift") + i).cast("int")) == w, F.lit(False)))
     start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("best"))
@@ -146,11 +137,12 @@ def find_leaks(
         return F.struct(now.alias("now"), F.greatest(seen["best"], now).alias("best"))
 
     # The shift may point before the stretch; get() gives null there.
-    judged = (
+    return (
         hits.join(small(items.select(F.col("item").alias("_item"), "item_words")), F.col("item").eqNullSafe(F.col("_item")))
         .withColumn("same", same)
         .select(
             "doc",
+            "row",
             "item",
             F.struct(
                 F.aggregate("same", start, step)["best"].alias("overlap"),
@@ -161,11 +153,26 @@ def find_leaks(
         )
         .where(F.col("found.overlap") >= F.least(F.lit(MIN_OVERLAP), F.col("size")))
     )
-    best = judged.groupBy("doc", "item").agg(F.max("found").alias("found"))
+
+
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text: str = "text"
+) -> DataFrame:
+    """One row per document id and benchmark item that is quoted, even with single words replaced.
+
+    Returns the document's id, the item's id, ``first_word`` (where the best
+    stretch's item would begin in the document; below 0 if its start is cut
+    off), ``n_equal`` words and ``overlap``, the stretch's score. Words are
+    runs of letters and digits without regard to A-Z or a-z. Null and empty
+    texts quote nothing, nor does an item of fewer words than a window. Texts
+    that share an id are searched one by one; the best stretch of them is
+    reported. Other columns are ignored.
+    """
+    best = _matches(docs, benchmark, id_col, text_col, item_col, item_text).groupBy("doc", "item").agg(F.max("found").alias("found"))
     return best.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "found.first_word", "found.n_equal", "found.overlap")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that quote no benchmark item, with all their columns; ids name documents."""
-    leaking = find_leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_leaking")).distinct()
-    return docs.join(leaking, F.col(id_col).eqNullSafe(F.col("_leaking")), "left_anti")
+    """The documents that quote no benchmark item, with all their columns; others of the same id stay."""
+    leaking = _matches(docs, benchmark, id_col, text_col, "item_id", "text").select(F.col("row").alias("_leaking")).distinct()
+    return docs.join(leaking, row_key(id_col, text_col) == F.col("_leaking"), "left_anti")

@@ -201,6 +201,18 @@ def test_leaks_with_replaced_words(spark, docs):
     assert leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_in_texts_that_share_an_id(spark):
+    item = prose(60, 20)
+    items = spark.createDataFrame([(1, item), (2, prose(61, 20))], "item_id long, text string")
+    # The first half of the item, then unlike words, at the same place in each text but one.
+    half = " ".join(item.split()[:10])
+    made = [(i, f"{half} {prose(70 + n, 30)}") for n in range(12) for i in (None, 7)]
+    quoting = [(None, f"{item} {prose(90, 20)}"), (7, f"{item} {prose(91, 20)}")]
+    docs = spark.createDataFrame([*made, *quoting], "doc_id long, text string").coalesce(1)
+    assert {(r.doc_id, r.item_id, r.n_equal) for r in leaks.find_leaks(docs, items).collect()} == {(None, 1, 20), (7, 1, 20)}
+    assert Counter(map(tuple, leaks.drop_leaks(docs, items).collect())) == Counter(made)
+
+
 def test_links_and_classes_equal_brute_force(docs, rows):
     def shingles(text):
         words = WORD.findall(text)

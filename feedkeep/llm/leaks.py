@@ -1,13 +1,15 @@
 """Benchmark decontamination by spaced seeds.
 
 A seed hashes some words of a short window and ignores the others, so it also
-matches where an ignored word was replaced. Seeds of the benchmark are joined
+matches where an ignored word was replaced. An item shorter than a window has
+one seed over all its words. Seeds of the benchmark are joined
 with those of the corpus, and each hit is verified word by word around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,14 @@ def _seeds(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         yield texts.mix(total)
 
 
+def _whole_seeds(words: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the runs of n words that begin at the given words; no word is ignored."""
+    total = np.full(len(starts), len(MASKS) + n, np.uint64)
+    for at in range(n):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[starts + at]
+    return texts.mix(total)
+
+
 def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     low = np.uint64((1 << FILTER_BITS) - 1)
     return (seeds & low).astype(np.int64), ((seeds >> np.uint64(FILTER_BITS)) & low).astype(np.int64)
@@ -60,6 +70,9 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = [words[a:b].view(np.int64) for a, b in zip(bounds, bounds[1:])]
             seeds = []
             for a, b in zip(bounds, bounds[1:]):
+                if 0 < b - a < SPAN:
+                    seeds.append(_whole_seeds(words, np.array([a]), int(b - a)).view(np.int64))
+                    continue
                 starts = np.arange(a, max(a, b - SPAN + 1))
                 seeds.append(np.concatenate([s.view(np.int64) for s in _seeds(words, starts)]))
             yield pa.RecordBatch.from_arrays(
@@ -67,11 +80,15 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _hits(first: int, words: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
-    """Stretches of words around seeds that pass the filter: text number, first word, words, and the seeds with their places."""
-    starts = texts.run_starts(bounds, SPAN)
+def _hits(first: int, words: np.ndarray, bounds: np.ndarray, known: np.ndarray, short: list[int]) -> Iterator[tuple]:
+    """Stretches of words around seeds that pass the filter: text number, first word, words, and the seeds with their places.
+
+    ``short`` has the lengths of the items that are shorter than a window.
+    """
+    windows = texts.run_starts(bounds, SPAN)
+    runs = ((starts, _whole_seeds(words, starts, n)) for n in short for starts in [texts.run_starts(bounds, n)])
     places, keys = [], []
-    for seeds in _seeds(words, starts):
+    for starts, seeds in chain(((windows, seeds) for seeds in _seeds(words, windows)), runs):
         one, two = _slots(seeds)
         likely = np.flatnonzero(known[one])
         likely = likely[known[two[likely]]]
@@ -104,6 +121,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str,
     known = np.zeros(1 << FILTER_BITS, bool)
     for batch in slots.distinct().toArrow().to_batches():  # as many as the filter has bits at most
         known[batch.column(0).to_numpy()] = True
+    n_words = F.size("item_words")
+    short = [r.n for r in items.select(n_words.alias("n")).where((n_words > 0) & (n_words < SPAN)).distinct().collect()]
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(known).tobytes())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +130,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str,
         longs = pa.list_(pa.int64())
         for batch in batches:
             for chunk, words, bounds in _words(batch.column(1)):
-                found = list(zip(*_hits(chunk.first, words, bounds, bits)))
+                found = list(zip(*_hits(chunk.first, words, bounds, bits, short)))
                 if found:
                     text, first, near, places, keys = found
                     columns = [*(batch.column(i).take(pa.array(text, pa.int64())) for i in (0, 2)), pa.array(first, pa.int64())]
@@ -164,9 +183,10 @@ def find_leaks(
     stretch's item would begin in the document; below 0 if its start is cut
     off), ``n_equal`` words and ``overlap``, the stretch's score. Words are
     runs of letters and digits without regard to A-Z or a-z. Null and empty
-    texts quote nothing, nor does an item of fewer words than a window. Texts
-    that share an id are searched one by one; the best stretch of them is
-    reported. Other columns are ignored.
+    texts quote nothing. An item of fewer words than a window has to be
+    quoted in full, without a replaced word. Texts that share an id are
+    searched one by one; the best stretch of them is reported. Other columns
+    are ignored.
     """
     best = _matches(docs, benchmark, id_col, text_col, item_col, item_text).groupBy("doc", "item").agg(F.max("found").alias("found"))
     return best.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "found.first_word", "found.n_equal", "found.overlap")

@@ -123,7 +123,7 @@ def re_pair(codes: np.ndarray, n_symbols: int) -> tuple[np.ndarray, list[tuple[i
 
     Returns what is left and the pair behind each new symbol, in order.
     """
-    rules: list[tuple[int, int]] = []
+    codes, rules = codes.copy(), []
     while len(rules) < MAX_RULES and len(codes) > 1:
         pairs = codes[:-1] * n_symbols + codes[1:]
         pairs[(codes[:-1] == 0) | (codes[1:] == 0)] = 0

@@ -7,17 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeep.llm import bpe, language_model, leaks, licenses, quality, shards, similar, suffixes, warc
+from feedkeep.llm import bpe, language_model, leaks, licenses, packing, quality, shards, similar, suffixes, warc
 from feedkeep.session import fresh_work_dir
 
 #: Rank file of the tokenizer, in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Tokenizer of the packed sequences, in the same folder.
+WORD_FILE = "word_bpe_49k.json"
 
 
 def rank_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def word_path(folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_FILE)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -77,3 +83,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score each document by a language model trained on the others."""
     return language_model.score_texts(table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens and tell where each piece lies."""
+    pieces = packing.token_pieces(table(spark, folder, "documents"), word_path())
+    return packing.pack(pieces.drop("ids"))

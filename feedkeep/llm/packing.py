@@ -16,6 +16,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -63,17 +64,18 @@ class WordIds(dict):
         return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word(self, word: str) -> bytes:
-        stem = word.rstrip(".,")
+        stem = word.rstrip(punctuation)
         lower = stem.lower()
         if not lower.isalpha() or max(lower) > LATIN:
             return self._whole([word])[0]
-        if not lower.isascii():
-            lower = lower.encode().decode("latin-1").translate(BYTE_LETTERS)
-        ids = array("I", [token.id for token in self.merges.tokenize(lower)]).tobytes()
-        return ids + self[word[len(stem) :]] if len(stem) < len(word) else ids
+        if lower != word:
+            return self[lower] + self[word[len(stem) :]]
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.merges.tokenize(word)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._whole([word])[0] if word[:1] in (".", ",", "") else self._word(word)
+        ids = self._word(word) if word else b""
         if len(word) <= LONG:
             if len(self) >= MEMO_SIZE:
                 self.clear()

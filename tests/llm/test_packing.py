@@ -18,7 +18,7 @@ from feedkeep.llm.jobs import word_path
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.sampled_from("aBé\u0301ÀŞİßΣσς.,' \n\t\x1c1½日-ŉ") | st.characters(codec="utf-8"), max_size=30))
+@given(st.text(st.sampled_from("aBé\u0301ÀŞİßΣσς.,'*$ \n\t\x1c1½日-ŉ") | st.characters(codec="utf-8"), max_size=30))
 def test_ids_of_words_are_those_of_the_text(text):
     plain, own = tokenizers()
     assert np.frombuffer(own.of(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeep.llm import bpe, language_model, leaks, licenses, packing, quality, shards, similar, suffixes, warc
+from feedkeep.llm import bpe, language_model, leaks, licenses, packing, phrases, quality, shards, similar, suffixes, warc
 from feedkeep.session import fresh_work_dir
 
 #: Rank file of the tokenizer, in the folder that TOKENIZER_DIR names.
@@ -89,3 +89,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens and tell where each piece lies."""
     pieces = packing.token_pieces(table(spark, folder, "documents"), word_path())
     return packing.pack(pieces.drop("ids"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language of the documents."""
+    return phrases.mine_phrases(table(spark, folder, "documents"))

@@ -31,7 +31,7 @@ SCALE = 2_000_000
 #: Phrases reported for each language.
 TOP = 2000
 #: Bytes of text whose stripes are made together.
-CHUNK = 8 << 20
+CHUNK = 2 << 20
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _WORD = texts.byte_table(b" \t" + _BREAKS, others=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedkeep.operators.normalize import type_text_lines
 from feedkeep.operators.validate import Rule, check_range
+from feedkeep.plans import accounts as account_plans
 from feedkeep.plans import baskets as basket_plans
 from feedkeep.plans import catalog as catalog_plans
 from feedkeep.plans import changes as change_plans
@@ -22,8 +23,10 @@ from feedkeep.plans import items as item_plans
 from feedkeep.plans import models as model_plans
 from feedkeep.plans import orders as order_plans
 from feedkeep.plans import quality as quality_plans
+from feedkeep.plans import reach as reach_plans
 from feedkeep.plans import schemas as schema_plans
 from feedkeep.plans import summaries as summary_plans
+from feedkeep.plans import timeline as timeline_plans
 from feedkeep.plans.ingest import load_batch
 from feedkeep.session import fresh_work_dir, shared_dir, use_utc
 from feedkeep.sinks.tables import create_table
@@ -327,6 +330,42 @@ def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_plans.resent_files(_landing(spark, tables_dir))
 
 
+# -- accounts, and what was true when ---------------------------------------------------
+
+def linked_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of customer accounts that orders name together."""
+    t = _landing(spark, tables_dir)
+    return account_plans.linked_customers(t.valid_lines("orders"), t.valid_lines("order_items"))
+
+
+def relink_mistyped_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that orphaned items may belong to, their ids differing by one typing error."""
+    t = _landing(spark, tables_dir)
+    return account_plans.relink_mistyped_items(t.current_items(), t.current_orders())
+
+
+def department_sales_as_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales per department, by the catalog that was valid when each item was ordered."""
+    t = _landing(spark, tables_dir)
+    files = t.files("products").select("file_id", "landed_at")
+    return timeline_plans.department_sales_as_sold(t.current_items(), t.raw_lines("products").join(files, "file_id"))
+
+
+def upload_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File arrivals grouped into bursts that an hour of quiet parts."""
+    return timeline_plans.upload_bursts(_landing(spark, tables_dir))
+
+
+def daily_amount_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's order amounts differ from those of the four weeks before."""
+    return timeline_plans.daily_amount_drift(_landing(spark, tables_dir).current_orders())
+
+
+def customers_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many distinct customers ordered between any two dates, from summaries kept day by day."""
+    return reach_plans.customers_by_landing_day(_landing(spark, tables_dir).valid_lines("orders"))
+
+
 # -- changes and checked loads -------------------------------------------------------
 
 def orders_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedkeep.llm import texts
-from feedkeep.llm.frames import row_key
+from feedkeep.llm.frames import free_name, row_key
 from feedkeep.llm.texts import PLAIN_WORD
 
 #: Windows of ten words; words under 0 are ignored.
@@ -193,6 +193,11 @@ def find_leaks(
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that quote no benchmark item, with all their columns; others of the same id stay."""
-    leaking = _matches(docs, benchmark, id_col, text_col, "item_id", "text").select(F.col("row").alias("_leaking")).distinct()
-    return docs.join(leaking, row_key(id_col, text_col) == F.col("_leaking"), "left_anti")
+    """The documents that quote no benchmark item, with all their columns, whatever their names.
+
+    Documents of the same id as one that quotes stay, and so do null and empty
+    texts. Of repeated rows all stay or all go.
+    """
+    name = free_name(docs, "_leaking")
+    leaking = _matches(docs, benchmark, id_col, text_col, "item_id", "text").select(F.col("row").alias(name)).distinct()
+    return docs.join(leaking, row_key(id_col, text_col) == F.col(name), "left_anti")

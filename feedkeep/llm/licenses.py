@@ -2,13 +2,14 @@
 
 Every pair of neighbouring words in a text is joined with the places where
 the pair stands in known license wordings. Pairs of one quotation lie on one
-diagonal: their places in text and wording differ by the same offset. Votes
-on a diagonal, and on those beside it where words were added or left out,
-tell how much of the wording a span repeats.
+diagonal: their places in text and wording differ by the same offset. Pairs
+only vote for a span. It is then verified by the words that they show to be
+equal along its diagonals, several where words were added or left out.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +40,7 @@ NOTICES = {
 }
 #: Offsets that may lie between neighbouring diagonals of one span.
 MAX_SHIFT = 3
-#: Part of a notice's word pairs that a span must hold.
+#: Part of a notice's words that a span must hold. Its numbers, and the words by which it differs from a like notice, must be among them.
 MIN_SHARE = 0.8
 #: Template places up to which the table is sent to every task instead of being shuffled.
 MAX_BROADCAST = 100_000
@@ -54,16 +55,32 @@ def _pairs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield chunk.first, found.bounds, texts.mix(words * np.uint64(3) + after).view(np.int64)
 
 
+def telling_words(notices: list[list[str]]) -> list[list[int]]:
+    """For each notice, the places of its numbers and of the words that tell it from others of the same length."""
+    out = []
+    for own in notices:
+        places = {at for at, word in enumerate(own) if word.isdigit()}
+        for other in notices:
+            differ = [at for at, (a, b) in enumerate(zip(own, other)) if a != b]
+            if len(own) == len(other) and len(differ) <= (1 - MIN_SHARE) * len(own):
+                places.update(differ)
+        out.append(sorted(places))
+    return out
+
+
 def _templates(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     rows = []
+    told = dict(zip(notices, telling_words([re.findall(r"[^\W_]+", wording.lower()) for wording in notices])))
     for exact, wordings in ((True, phrases), (False, notices)):
         for wording, label in wordings.items():
             ((_, bounds, pairs),) = _pairs(pa.array([wording]))
-            n = int(bounds[1]) - 1
-            if n < 1:
+            n = int(bounds[1])
+            if n < 2:
                 raise ValueError(f"a wording needs two words or more: {wording!r}")
-            rows += [(int(pairs[at]), f"{exact}:{wording}", at, n, label, exact) for at in range(n)]
-    made = docs.sparkSession.createDataFrame(rows, "pair long, wording string, at int, size int, label string, exact boolean")
+            telling = list(range(n)) if exact else told[wording]
+            rows += [(int(pairs[at]), f"{exact}:{wording}", at, n, label, exact, telling) for at in range(n - 1)]
+    columns = "pair long, wording string, at int, size int, label string, exact boolean, telling array<int>"
+    made = docs.sparkSession.createDataFrame(rows, columns)
     return F.broadcast(made) if len(rows) <= MAX_BROADCAST else made
 
 
@@ -80,7 +97,7 @@ def scan_licenses(
     ``first_word`` and ``last_word`` (the smallest and largest start of a
     place, null without one), ``base_labels`` and ``labels`` (distinct,
     sorted, comma-joined; the second also has those of the notices) and
-    ``score``, the largest part of any wording found. Null and empty texts
+    ``score``, the largest part of any wording's words found. Null and empty texts
     have no words and no labels. Repeated rows give repeated rows; other
     columns are ignored.
     """
@@ -108,24 +125,22 @@ def scan_licenses(
         paired.select("doc", "row", "n_words", F.posexplode(listed).alias("place", "pair"))
         .join(_templates(docs, phrases, notices), "pair", "left")
         .where("pair is null or at is not null")
-        .groupBy("doc", "row", "n_words", "wording", "size", "label", "exact", (F.col("place") - 1 - F.col("at")).alias("offset"))
+        .groupBy("doc", "row", "n_words", "wording", "size", "telling", "label", "exact", (F.col("place") - 1 - F.col("at")).alias("offset"))
         .agg(F.collect_set("at").alias("at"))
     )
     by_offset = Window.partitionBy("row", "wording").orderBy("offset")
     apart = F.coalesce(F.col("exact") | (F.col("offset") - F.lag("offset").over(by_offset) > MAX_SHIFT), F.lit(True))
+    starts = F.flatten(F.collect_list("at"))
+    equal = F.array_distinct(F.concat(starts, F.transform(starts, lambda at: at + 1)))
     spans = (
         votes.withColumn("span", F.sum(apart.cast("int")).over(by_offset))
-        .groupBy("doc", "row", "n_words", "wording", "size", "label", "exact", "span")
-        .agg(
-            F.min("offset").alias("offset"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("found"),
-            # A version number, if any, stands at the end of a wording and must be right.
-            F.max(F.array_contains("at", F.col("size") - 1)).alias("ended"),
-        )
-        .withColumn("share", F.col("found") / F.col("size"))
+        .groupBy("doc", "row", "n_words", "wording", "size", "telling", "label", "exact", "span")
+        .agg(F.min("offset").alias("offset"), F.size(F.array_distinct(starts)).alias("n_pairs"), equal.alias("equal"))
+        .withColumn("share", F.size("equal") / F.col("size"))
     )
-    base = F.col("exact") & (F.col("found") == F.col("size"))
-    quoted = base | (~F.col("exact") & (F.col("share") >= MIN_SHARE) & F.col("ended"))
+    base = F.col("exact") & (F.col("n_pairs") == F.col("size") - 1)
+    verified = (F.col("share") >= MIN_SHARE) & (F.size(F.array_except("telling", "equal")) == 0)
+    quoted = base | (~F.col("exact") & verified)
     names = lambda kept: F.array_join(F.sort_array(F.collect_set(F.when(kept, F.col("label")))), ",")
     return (
         spans.groupBy("doc", "row", "n_words")

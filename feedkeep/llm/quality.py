@@ -111,7 +111,10 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents that pass, with all their columns, without a shuffle."""
+    """The documents that pass, with all their columns, whatever their names.
+
+    Null and empty texts go. Repeated rows are judged each on its own.
+    """
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedkeep.llm import texts
 from feedkeep.llm.components import components
-from feedkeep.llm.frames import row_key
+from feedkeep.llm.frames import free_name, row_key
 from feedkeep.llm.texts import SPACED_WORD, SpanHash
 
 #: Words of a shingle, and the similarity from which two texts are linked.
@@ -213,9 +213,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near duplicates: of each class the row with the smallest id stays, with all its columns."""
+    """The documents without near duplicates: of each class one row stays, with all its columns, whatever their names.
+
+    That is the row with the smallest id; rows without an id go first. Texts
+    without words, null among them, are one class, and so are repeated rows.
+    """
+    key = free_name(docs, "_row")
     rows = similar_rows(docs, id_col, text_col)
-    keyed = docs.withColumn("_row", row_key(id_col, text_col))
-    named = keyed.select("_row", F.col(id_col).alias("id")).join(rows.select(F.col("row").alias("_row"), "root"), "_row")
-    stay = named.groupBy("root").agg(F.min_by("_row", F.struct(F.col("id").isNull(), "id", "_row")).alias("_row"))
-    return keyed.join(stay.select("_row"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    named = keyed.select(F.col(key).alias("row"), F.col(id_col).alias("id")).join(rows.select("row", "root"), "row")
+    stay = named.groupBy("root").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias(key))
+    return keyed.join(stay.select(key), key, "left_semi").dropDuplicates([key]).drop(key)

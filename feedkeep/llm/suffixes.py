@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedkeep.llm import texts
-from feedkeep.llm.frames import row_key
+from feedkeep.llm.filters import key_filter
+from feedkeep.llm.frames import free_name, row_key
 from feedkeep.llm.texts import BYTE_VALUES, SpanHash
 from feedkeep.session import shared_dir
 
@@ -37,8 +38,6 @@ SHALLOW = 16
 GROUP = 4096
 #: Suffixes that a task holds at a time, besides the rest of a group.
 BATCH = 20_000
-#: Bits of the filter that spares the join most anchors found once; its size does not grow with the texts.
-FILTER_BITS = 24
 
 _PLACE_BITS = np.uint64(30)
 
@@ -205,25 +204,16 @@ def repeated_passages(groups: np.ndarray, pieces: list[bytes], before: np.ndarra
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int, known: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
     """The anchors of all texts, or those that pass the filter."""
-    bits = np.unpackbits(np.frombuffer(known.value, np.uint8)).view(bool) if known else None
     for batch in batches:
         for chunk in texts.chunks(batch.column(1)):
             text, *columns = anchors(chunk, length)
             if known:
-                likely = bits[columns[0] & ((1 << FILTER_BITS) - 1)]
+                likely = known.value.passes(columns[0])
                 text, columns = text[likely], [column[likely] for column in columns]
             rows = batch.column(0).take(pa.array(chunk.first + text))
             yield pa.RecordBatch.from_arrays([rows, *map(pa.array, columns)], ["row", "key", "anchor", "first", "last"])
 
 
-def _key_filter(keys: DataFrame) -> Broadcast:
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    slots = keys.select(F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("slot")).distinct()
-    for batch in slots.toArrow().to_batches():  # as many as the filter has bits at most
-        bits[batch.column(0).to_numpy()] = True
-    return keys.sparkSession.sparkContext.broadcast(np.packbits(bits).tobytes())
-
-
 def _word_passages(text: bytes, n_words: int, found: list, length: int) -> tuple[np.ndarray, ...]:
     """First byte, end and hash of each run of ``n_words`` words in which all passages have repeated anchors."""
     chunk = texts.Chunk(0, np.frombuffer(text, np.uint8), np.array([0, len(text)]))
@@ -374,7 +364,7 @@ def repeated_ranges(
     shared_dir(docs.sparkSession)
     if n_words:  # short passages have many anchors
         repeated = repeated.checkpoint()
-        known = _key_filter(repeated)
+        known = docs.sparkSession.sparkContext.broadcast(key_filter(repeated))
         found = keyed.mapInArrow(lambda batches: _anchor_rows(batches, length, known), found.schema)
     parts = (
         found.join(repeated, "key")
@@ -412,9 +402,10 @@ def _kept(text: bytes, ranges: list[dict] | None) -> tuple[np.ndarray, np.ndarra
 
 
 def _with_ranges(docs: DataFrame, id_col: str, text_col: str, length: int = LENGTH, n_words: int | None = None) -> DataFrame:
-    keyed = docs.withColumn("_row", row_key(id_col, text_col))
-    ranges = repeated_ranges(docs, id_col, text_col, length, n_words).withColumnsRenamed({"row": "_row", "ranges": "_ranges"})
-    return keyed.join(ranges, "_row", "left")
+    """The documents with the ranges of their repeated passages as one more column, the last."""
+    key, found = free_name(docs, "_row"), free_name(docs, "_ranges")
+    ranges = repeated_ranges(docs, id_col, text_col, length, n_words).withColumnsRenamed({"row": key, "ranges": found})
+    return docs.withColumn(key, row_key(id_col, text_col)).join(ranges, key, "left").select(*docs.columns, found)
 
 
 def passage_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -437,9 +428,8 @@ def passage_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             made = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *made], [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    chosen = _with_ranges(docs.select(id_col, text_col), id_col, text_col).select(
-        F.col(id_col), F.encode(F.col(text_col).cast("string"), "UTF-8").alias("_text"), "_ranges"
-    )
+    found = _with_ranges(docs.select(id_col, text_col), id_col, text_col)
+    chosen = found.select(id_col, F.encode(F.col(text_col).cast("string"), "UTF-8").alias(text_col), found.columns[-1])
     kind = chosen.schema[id_col].dataType.simpleString()
     return chosen.mapInArrow(report, f"`{id_col}` {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
@@ -449,7 +439,9 @@ def cut_passages(
 ) -> DataFrame:
     """The documents with all their columns, their texts without the repeated passages.
 
-    Passages have ``length`` bytes or, if given, ``n_words`` words. A character goes if any of its bytes does. A text may end up empty; null stays null.
+    Passages have ``length`` bytes or, if given, ``n_words`` words. A character
+    goes if any of its bytes does. A text may end up empty; null stays null.
+    Repeated rows repeat each other. Columns may have any names.
     """
     at = docs.columns.index(text_col)
 
@@ -466,4 +458,4 @@ def cut_passages(
             )
 
     docs_names = docs.columns
-    return _with_ranges(docs, id_col, text_col, length, n_words).select(*docs_names, "_ranges").mapInArrow(cut, docs.schema)
+    return _with_ranges(docs, id_col, text_col, length, n_words).mapInArrow(cut, docs.schema)

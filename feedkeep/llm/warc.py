@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeep.session import shared_dir
+from feedkeep.session import fresh_work_dir
 
 MAGIC = "WARC/1.1\r\n"
 #: Records of one file at most.
@@ -44,8 +44,9 @@ def write_archives(
     Of the pages with equal payloads of at least ``min_bytes``, the one with
     the smallest id carries the payload and the others revisit it; a smaller
     payload is always written. A null html is empty, a null URL too, and line
-    breaks in a URL become spaces. Rows that repeat an id and its payload are
-    each written. Other columns are ignored.
+    breaks in a URL become spaces. A null id is larger than all others, and of
+    pages without ids each carries its payload. Rows that repeat an id and its
+    payload are each written. Other columns are ignored.
     """
     text = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     rows = pages.select(
@@ -56,7 +57,7 @@ def write_archives(
         payload_digest(F.encode(text, "UTF-8")).alias("digest"),
     )
     firsts = rows.groupBy("digest").agg(F.min("id").alias("first"))
-    revisit = (F.col("bytes") >= min_bytes) & (F.col("id") != F.col("first"))
+    revisit = (F.col("bytes") >= min_bytes) & F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(_BLANK)
     )
@@ -103,9 +104,9 @@ def reachable(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 
 
 def _chain(file: pd.DataFrame) -> pd.DataFrame:
-    """For each part of one file that belongs to a true record: the record's first part, and how many it has."""
+    """For each part of one file: the first part of its true record, and how many that has; none if it is in no record."""
     file = file.sort_values(["split", "row"])
-    before, file = file.iloc[0], file.iloc[1:]
+    rows, before, file = file["row"].to_numpy(), file.iloc[0], file.iloc[1:]
     if before["size"] > len(MAGIC):  # something stands before the first record
         file = file.iloc[:0]
     sizes = file["size"].to_numpy()
@@ -114,81 +115,76 @@ def _chain(file: pd.DataFrame) -> pd.DataFrame:
     heads = np.flatnonzero(reachable(offsets, successors) & (successors <= sizes.sum()) & (successors > offsets))
     parts = np.searchsorted(offsets, successors[heads]) - heads
     inside = np.repeat(heads - np.cumsum(parts) + parts, parts) + np.arange(parts.sum())
-    rows = file["row"].to_numpy()
-    return pd.DataFrame(
-        {"file": before["file"], "row": rows[inside], "record": np.repeat(rows[heads], parts), "parts": np.repeat(parts, parts)}
-    )
+    record, n_parts = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+    record[inside + 1], n_parts[inside + 1] = np.repeat(rows[heads + 1], parts), np.repeat(parts, parts)
+    return pd.DataFrame({"row": rows, "record": record, "parts": n_parts})
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per true record of the archives under ``path``, whole or compressed.
 
-    Returns ``record_type``, ``record_id``, ``target_uri``, ``refers_to``
-    and ``payload`` (binary, what follows the HTTP header). Text before a
-    file's first record is refused; a file's records end where its chain
-    breaks, as after a cut. An empty folder of archives gives no rows.
+    Returns ``record_type``, ``record_id``, ``target_uri``, ``refers_to``,
+    ``payload_digest`` (as the record states it), ``http_length`` (the length
+    that its HTTP header states, null without one) and ``payload`` (binary,
+    what follows the HTTP header). Text before a file's first record is
+    refused; a file's records end where its chain breaks, as after a cut. An
+    empty folder of archives gives no rows.
     """
     text = spark.read.option("lineSep", MAGIC).text(path)
-    blank = F.lit(_BLANK)
-    head = F.substring_index("value", _BLANK, 1)
-    length = F.regexp_extract(head, r"(?i)(?:^|\r\n)content-length:[ \t]*(\d{1,18})", 1)
-    parts = text.select(
+    # How Spark splits files can change from read to read, and numbers with it: the parts are stored with theirs.
+    stored = fresh_work_dir(spark, "warc-parts")
+    text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
         "value",
-    )
+    ).write.option("compression", "zstd").parquet(stored)
+    parts = spark.read.schema("file string, split long, row long, value string").parquet(stored)
+    head = F.substring_index("value", _BLANK, 1)
+    length = lambda header: F.regexp_extract(header, r"(?i)(?:^|\r\n)content-length:[ \t]*(\d{1,18})", 1).try_cast("long")
     # What precedes a file's first record is one empty part; every later part follows the magic text.
-    sized = parts.select(
+    head_size = F.octet_length(head).cast("long") + 2 * len(_BLANK) + len(MAGIC)
+    links = parts.select(
         "file",
         "split",
         "row",
-        (F.octet_length("value") + len(MAGIC)).cast("long").alias("size"),
-        (F.octet_length(head) + F.octet_length(blank) * 2 + len(MAGIC) + F.expr("0L")).alias("head_size"),
-        F.when(length != "", length.cast("long")).alias("length"),
+        (F.octet_length("value").cast("long") + len(MAGIC)).alias("size"),
+        F.coalesce(head_size + length(head), F.lit(0)).alias("record_size"),
     )
-    links = sized.select("file", "split", "row", "size", F.coalesce(F.col("head_size") + F.col("length"), F.lit(0)).alias("record_size"))
-    shared_dir(spark)
-    chain = links.groupBy("file").applyInPandas(_chain, "file string, row long, record long, parts long").checkpoint()
-    # Only records that hold the magic text are in several parts and have to be put together.
-    split = chain.where("parts > 1")
-    if split.limit(MAX_BROADCAST + 1).count() <= MAX_BROADCAST:
-        split = F.broadcast(split)
-    several = parts.join(split, ["file", "row"]).groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("row", "value"))).alias("texts"))
-    whole = parts.join(chain.where("parts = 1"), ["file", "row"]).select("value").union(
-        several.select(F.array_join(F.transform("texts", lambda t: t["value"]), MAGIC))
-    )
-    field = lambda name: F.regexp_extract(head, rf"(?i)(?:^|\r\n){name}:[ \t]*([^\r\n]*)", 1)
+    chain = links.groupBy("file").applyInPandas(_chain, "row long, record long, parts long").where("parts <> 1").checkpoint()
+    # Nearly every part is a record. The others, those of records that hold the magic text, are put together or left out.
+    few = chain.limit(MAX_BROADCAST + 1).count() <= MAX_BROADCAST
+    chain = F.broadcast(chain) if few else chain
+    several = parts.join(chain.where("parts > 1"), "row").groupBy("record").agg(F.sort_array(F.collect_list(F.struct("split", "row", "value"))).alias("texts"))
+    whole = parts.join(chain, "row", "left_anti").select("value").union(several.select(F.array_join("texts.value", MAGIC)))
+    field = lambda name: F.nullif(F.regexp_extract(head, rf"(?i)(?:^|\r\n){name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
     start = F.octet_length(head) + len(_BLANK) + 1
-    block = F.substring(F.col("value").cast("binary"), start, length.cast("int"))
+    block = F.substring(F.col("value").cast("binary"), start, length(head).cast("int"))
     found = whole.select(
         field("warc-type").alias("record_type"),
         field("warc-record-id").alias("record_id"),
         field("warc-target-uri").alias("target_uri"),
-        F.nullif(field("warc-refers-to"), F.lit("")).alias("refers_to"),
+        field("warc-refers-to").alias("refers_to"),
+        field("warc-payload-digest").alias("payload_digest"),
         block.alias("block"),
     )
-    http = F.octet_length(F.substring_index(F.col("block").cast("string"), _BLANK, 1)) + len(_BLANK)
-    return found.withColumn("payload", F.substring("block", http + 1, F.octet_length("block"))).drop("block")
+    http = F.substring_index(F.col("block").cast("string"), _BLANK, 1)
+    return found.withColumns(
+        {"http_length": length(http), "payload": F.substring("block", F.octet_length(http) + len(_BLANK) + 1, F.octet_length("block"))}
+    ).drop("block")
 
 
 def payload_report(records: DataFrame) -> DataFrame:
-    """Per record: its page id, and size and digest of its payload; a revisit has those of the record it refers to."""
-    shared_dir(records.sparkSession)
-    page = lambda name: F.regexp_extract(name, "^<urn:page:(.*)>$", 1).cast("long")
-    own = records.select(
+    """Per record: its page id (null without one), and size and digest of its payload.
+
+    A response's are measured; a revisit has no payload, but states both.
+    """
+    page = lambda name: F.regexp_extract(name, "^<urn:page:(.*)>$", 1).try_cast("long")
+    revisit = F.col("record_type") == "revisit"
+    return records.select(
         page("record_id").alias("page_id"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        payload_digest(F.col("payload")).alias("payload_digest"),
+        F.when(revisit, F.col("http_length")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.regexp_replace("payload_digest", "^sha1:", "")).otherwise(payload_digest(F.col("payload"))).alias("payload_digest"),
         "record_type",
         page("refers_to").alias("refers_to"),
-    ).checkpoint()  # both sides of the join below need it, without reading the payloads twice
-    full = own.where("record_type = 'response'").dropDuplicates(["page_id"])
-    full = full.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest"))
-    return own.join(full, "refers_to", "left").select(
-        "page_id",
-        F.coalesce("bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("digest", "payload_digest").alias("payload_digest"),
-        "record_type",
-        "refers_to",
     )

@@ -6,6 +6,8 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import glob
+import gzip
 import hashlib
 import os
 import random
@@ -92,6 +94,25 @@ def test_chat_windows_give_back_all_turns_and_each_target_once(spark):
         assert got[conv].loss_sha256 == hashlib.sha256(targets.encode()).hexdigest()
 
 
+def test_windows_keep_their_budget(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_TURNS", 40)
+    pick = random.Random(6)
+    said = [(conv, turn, "system" if conv % 2 and not turn else ["user", "assistant"][turn % 2], "w " * (pick.choice([0, 3, 20, 60, 150]) if turn else 5))
+            for conv in range(8) for turn in range(100)]
+    said.append((3, 200, "assistant", "long " * 900))
+    windows = chat.chat_windows(spark.createDataFrame(said, "conv_id long, turn long, role string, text string"), budget=200, history=80).collect()
+    over = [w for w in windows if w.tokens > 200]
+    assert [(w.conv_id, w.n_turns - w.n_repeated, w.n_repeated) for w in over] == [(3, 1, 1)]
+    # Nothing more would fit: a window and the next one's first new turn exceed the budget, unless a block ends there.
+    windows.sort(key=lambda w: (w.conv_id, w.window))
+    new_turn = lambda w: w.formatted.split(chat.END)[w.n_repeated].count("w ") + chat.TURN_TOKENS
+    same_block = [(a, b) for a, b in zip(windows, windows[1:]) if a.conv_id == b.conv_id and a.window + 1 == b.window]
+    assert len(same_block) > 100 and all(a.tokens + new_turn(b) > 200 for a, b in same_block)
+    assert all(w.formatted.startswith("<turn system>") == bool(w.conv_id % 2) for w in windows)
+    assert sum(w.n_turns - w.n_repeated for w in windows) == len(said)
+    assert any(w.n_repeated > 1 for w in windows)
+
+
 def test_model_beats_frequencies_on_held_out_texts(spark):
     # Each word fixes the next one's half of the vocabulary, which single frequencies cannot show.
     pick, lines = random.Random(5), []
@@ -118,6 +139,51 @@ def test_licenses_named_and_quoted(spark):
     assert got[4].n_words == 1 and got[4].n_base == 0
 
 
+def test_notices_with_a_changed_word(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this program"
+    made = {
+        1: ("Licensed under an Apache License, Version 2.0", "apache,apache-2.0"),
+        2: (f"x y {mit} and", "mit"),
+        3: ("licensed under CC BY-SA 4.0", "cc-by,cc-by-sa"),
+        4: ("licensed under the Apache License, Version 1.1", "apache"),
+        5: ("licensed under the GNU General Public License, version 3", "gpl,gpl-3.0"),
+        6: ("redistribution of any person is granted under the version 2.0 of a general copy", ""),
+        7: ("licensed under the terms of the software, free of charge", ""),
+    }
+    got = licenses.scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in made.items()], "doc_id long, text string"))
+    assert {r.doc_id: r.labels for r in got.collect()} == {i: labels for i, (_, labels) in made.items()}
+
+
+@pytest.mark.parametrize("compressed", [True, False])
+def test_archives_are_whole_however_files_are_split(spark, scratch_dir, compressed):
+    # Ids repeat and are missing; some pages hold the text that begins a record.
+    made = spark.range(3000).selectExpr(
+        "if(id % 50 = 0, null, id div 2) as page_id", "'u' as url", "concat(repeat('<p>', id % 9), id % 1500, if(id % 7 = 0, 'WARC/1.1\\r\\n x', '')) as html"
+    )
+    warc.write_archives(made.repartition(3), f"{scratch_dir}/w")
+    path = f"{scratch_dir}/w"
+    if not compressed:
+        path = f"{scratch_dir}/plain"
+        os.mkdir(path)
+        for n, archive in enumerate(glob.glob(f"{scratch_dir}/w/*.gz")):
+            with gzip.open(archive) as packed, open(f"{path}/{n}.warc", "wb") as plain:
+                plain.write(packed.read())
+    want = Counter((r.page_id, len(r.html), base64.b32encode(hashlib.sha1(r.html.encode()).digest()).decode()) for r in made.collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    records = warc.read_archives(spark, path)
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", 37)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        report = warc.payload_report(records)
+        assert Counter(tuple(r)[:3] for r in report.collect()) == want
+        assert warc.payload_report(warc.read_archives(spark, path)).count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    warc.write_archives(made.limit(0), f"{scratch_dir}/none")
+    assert warc.payload_report(warc.read_archives(spark, f"{scratch_dir}/none")).count() == 0
+
+
 def test_archives_survive_records_inside_payloads(spark, scratch_dir):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = {1: inner + "tail", 2: "WARC/1.1\r\n", 3: "x" + inner + inner, 4: None, 5: "", 6: "ü" + inner, 7: "ü" + inner, 8: "WARC/1.1\r\n" * 2 + "\r\n\r\n"}

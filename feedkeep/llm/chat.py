@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedkeep.llm.frames import join_nulls
-
 #: Tokens of a window; a longer turn has a window of its own, with the system turn alone.
 WINDOW_TOKENS = 2048
 #: Tokens of earlier turns that a window repeats at most.
@@ -100,7 +98,9 @@ def chat_windows(conversations: DataFrame, budget: int = WINDOW_TOKENS, history:
     turns of a window were in an earlier one; a block of BLOCK_TURNS begins
     without a history. ``loss`` lists the target texts as {start, size} in
     characters of ``formatted``; there they stand escaped. ``window`` orders
-    a conversation's windows and may skip numbers. Each text is shuffled once.
+    a conversation's windows and may skip numbers. Without an id, only the
+    first block repeats its system turn. Where the rows already lie together by
+    conversation, no text is shuffled again.
     """
     empty, no_turn = F.lit(""), -(1 << 30)
     text = F.coalesce("text", empty)
@@ -117,13 +117,13 @@ def chat_windows(conversations: DataFrame, budget: int = WINDOW_TOKENS, history:
     # Only a conversation of several blocks has to take its system turn from the first to the others.
     several = turns.groupBy("conv_id").agg(F.min("block").alias("first_block"), F.max("block").alias("last")).where("first_block < last")
     opening = (
-        join_nulls(turns, several.drop("last"), ["conv_id"])
+        turns.join(several.drop("last"), "conv_id")
         .where("block = first_block")
         .groupBy("conv_id", "first_block")
         .agg(F.min("said").alias("opening"))
         .where("opening.role = 'system'")
     )
-    blocks = join_nulls(turns.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list("said")).alias("said")), opening, ["conv_id"], "left")
+    blocks = turns.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list("said")).alias("said")).join(opening, "conv_id", "left")
     first = F.col("said")[0]
     starts = first["role"] == "system"
     carried = F.when(F.col("block") > F.col("first_block"), F.col("opening"))

@@ -2,19 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_nulls(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same name, null being equal to null; the keys come once."""
-    other = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    same = reduce(lambda a, b: a & b, [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys])
-    return left.join(other, same, how).drop(*(f"_right_{key}" for key in keys))
-
-
 def row_key(id_col: str, text_col: str) -> Column:
     """A key that a row keeps from scan to scan; rows equal in id and text share it."""
     return F.xxhash64(F.col(id_col), F.col(text_col).cast("string"))

@@ -5,8 +5,9 @@ it. Tasks make the stripes of their texts, which are then merged entry by entry,
 so that the counter of a common prefix is never held in one place. An entry is
 the count of an extension; those of the shorter prefixes are the totals that it
 is measured against, and the largest over a phrase tells whether a longer one
-subsumes it. A phrase cannot be frequent unless its parts are, so each step
-counts only what the one before left.
+subsumes it. A phrase cannot be frequent unless its words and pairs of words
+are, so these are first counted by their hashes alone; stripes are made of
+what is left.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +32,6 @@ SUBSUMED = 80
 SCALE = 2_000_000
 #: Phrases reported for each language.
 TOP = 2000
-#: Bytes of text whose stripes are made together.
-CHUNK = 2 << 20
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _WORD = texts.byte_table(b" \t" + _BREAKS, others=True)
@@ -50,7 +50,7 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[texts.Chunk, texts.Words, np
     The batch has a language's hash and a text a row; equal words of two languages have two keys.
     """
     langs = batch.column(0).to_numpy().view(np.uint64)
-    for chunk in texts.chunks(batch.column(1), CHUNK):
+    for chunk in texts.chunks(batch.column(1)):
         found = texts.words(chunk, _WORD)
         owner = texts.owner(found.bounds)
         keys = _extended(langs[chunk.first + owner], texts.word_hashes(chunk, found, lower=True))
@@ -60,15 +60,17 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[texts.Chunk, texts.Words, np
         yield chunk, found, keys, linked
 
 
+def _counts(keys: np.ndarray) -> pa.RecordBatch:
+    distinct, n = np.unique(keys, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["key", "n"])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words by their keys; a language's own key has the number of all its words."""
     for batch in batches:
         for chunk, found, keys, _ in _words(batch):
-            distinct, first, n = np.unique(keys, return_index=True, return_counts=True)
-            lower = texts.LOWER[chunk.data].tobytes()
-            words = [lower[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())]
-            rows = chunk.first + texts.owner(found.bounds)[first]
-            columns = [batch.column(2).take(pa.array(rows)), pa.array(words, pa.binary()).cast(pa.string()), pa.array(distinct.view(np.int64)), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "key", "n"])
+            langs = batch.column(0).to_numpy().view(np.uint64)[chunk.first + texts.owner(found.bounds)]
+            yield _counts(np.concatenate([keys, langs]))
 
 
 def _stripes(prefix: list[np.ndarray], following: np.ndarray) -> pa.RecordBatch:
@@ -94,46 +96,58 @@ def _merged(stripes: DataFrame, min_count: int) -> DataFrame:
     return counted.select(F.filter(F.array(*prefix, "next"), lambda key: key != 0).alias("words"), "n")
 
 
-def _phrase_keys(phrases: DataFrame) -> DataFrame:
-    """The keys by which tasks know the phrases."""
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = [batch.column(i).to_numpy().view(np.uint64) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(_extended(*both).view(np.int64))], ["key"])
-
-    return phrases.select(F.col("words")[0].alias("a"), F.col("words")[1].alias("b")).mapInArrow(keys, "key long")
+def _often(counts: DataFrame, min_count: int) -> DataFrame:
+    return counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint()
 
 
-def _frequent(chosen: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
+def _frequent(chosen: DataFrame, known_words: Broadcast, min_count: int) -> DataFrame:
     """Phrases of two to four words that occur often enough, as ``words`` and ``n``."""
-    context = chosen.sparkSession.sparkContext
-    known_words = context.broadcast(key_filter(words.select("key")))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, keys, linked in _words(batch):
                 known = known_words.value.passes(keys)
                 at = np.flatnonzero(linked[:-1] & known[:-1] & known[1:])
-                yield _stripes([keys[at]], keys[at + 1])
+                yield _counts(_extended(keys[at], keys[at + 1]))
 
-    narrow = chosen.select("lang_key", "text")
-    entry = "next array<long>, n array<long>"
-    two = _merged(narrow.mapInArrow(pairs, f"w1 long, {entry}"), min_count).checkpoint()
-    known_pairs = context.broadcast(key_filter(_phrase_keys(two)))
+    often = _often(chosen.mapInArrow(pairs, "key long, n long"), min_count)
+    known_pairs = chosen.sparkSession.sparkContext.broadcast(key_filter(often))
 
-    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, keys, linked in _words(batch):
                 pair = np.append(linked, [False] * MAX_WORDS)
                 at = np.flatnonzero(linked)
                 pair[at] = known_pairs.value.passes(_extended(keys[at], keys[at + 1]))
-                three = np.flatnonzero(pair[:-1] & pair[1:])
-                yield _stripes([np.zeros(len(three), np.uint64), keys[three], keys[three + 1]], keys[three + 2])
+                two = np.flatnonzero(pair)
+                three = two[pair[two + 1]]
                 four = three[pair[three + 2]]
+                none = np.zeros(len(two), np.uint64)
+                yield _stripes([none, none, keys[two]], keys[two + 1])
+                yield _stripes([none[: len(three)], keys[three], keys[three + 1]], keys[three + 2])
                 yield _stripes([keys[four], keys[four + 1], keys[four + 2]], keys[four + 3])
 
-    return two.union(_merged(narrow.mapInArrow(longer, f"w1 long, w2 long, w3 long, {entry}"), min_count).checkpoint())
+    made = chosen.mapInArrow(stripes, "w1 long, w2 long, w3 long, next array<long>, n array<long>")
+    return _merged(made, min_count).checkpoint()
+
+
+def _spelt(chosen: DataFrame, known_words: Broadcast, min_count: int) -> DataFrame:
+    """The frequent words: ``lang``, ``word``, ``key`` and ``n``."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, found, keys, _ in _words(batch):
+                known = np.flatnonzero(known_words.value.passes(keys))
+                distinct, first, n = np.unique(keys[known], return_index=True, return_counts=True)
+                first = known[first]
+                lower = texts.LOWER[chunk.data].tobytes()
+                words = [lower[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())]
+                rows = chunk.first + texts.owner(found.bounds)[first]
+                columns = [batch.column(2).take(pa.array(rows)), pa.array(words, pa.binary()).cast(pa.string())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(distinct.view(np.int64)), pa.array(n)], ["lang", "word", "key", "n"])
+
+    words = chosen.mapInArrow(spell, "lang string, word string, key long, n long")
+    return words.groupBy("lang", "word", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint()
 
 
 def _product(a: int, b: Column) -> Column:
@@ -192,17 +206,11 @@ def mine_phrases(
     shared_dir(docs.sparkSession)
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     chosen = docs.select(F.xxhash64(lang).alias("lang_key"), F.col(text_col).cast("string").alias("text"), lang.alias("lang"))
-    counted = chosen.mapInArrow(_count_words, "lang string, word string, key long, n long").groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
-    # Rarer words can be in no phrase; they stay as one sum a language.
-    often = F.col("n") >= min_count
-    counted = (
-        counted.groupBy("lang", F.when(often, F.col("word")).alias("word"), F.when(often, F.col("key")).alias("key"))
-        .agg(F.sum("n").alias("n"))
-        .checkpoint()
-    )
-    words = counted.where("key is not null")
-    phrases = _frequent(chosen, words, min_count)
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("n"))
+    often = _often(chosen.mapInArrow(_count_words, "key long, n long"), min_count)
+    known_words = docs.sparkSession.sparkContext.broadcast(key_filter(often))
+    words = _spelt(chosen, known_words, min_count)
+    phrases = _frequent(chosen, known_words, min_count)
+    totals = often.select(F.col("key").alias("lang_key"), F.col("n"))
     stand_alone = F.col("longest").isNull() | (_product(100, F.col("longest")) < _product(SUBSUMED, F.col("a")))
     order = [F.desc("score"), F.desc("a")]
     best = (
@@ -225,6 +233,6 @@ def mine_phrases(
         best.join(spelt, "words")
         .withColumn("rank", F.row_number().over(ranked).cast("long"))
         .where(F.col("rank") <= top)
-        .join(totals, "lang")
+        .join(totals, F.xxhash64("lang") == F.col("lang_key"))
         .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
     )

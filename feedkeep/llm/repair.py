@@ -18,8 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedkeep.llm.frames import join_nulls
-
 #: Costs of the edits; a truncated turn that stays costs more.
 KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 1, 2, 5, 5
 #: Turns whose symbols are put in order together, so that one long conversation is spread over tasks.

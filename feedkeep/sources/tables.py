@@ -24,6 +24,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """URIs of all data files under a path, however deep; none if there is no such path."""
+    fs, hpath = _fs_and_path(spark, path)
+    found = []
+    if fs.exists(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if not file.getName().startswith(("_", ".")):
+                found.append(file.toUri().toString())
+    return sorted(found)
+
+
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a table written by this library (a committed Spark write)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -4,10 +4,12 @@ Files are picked up in modification-time order, one or more per
 micro-batch, and tracked in a checkpoint so each is read once across runs.
 """
 
-from feedkeep.streaming.ingest import consume_once, file_stream, stream_ingest
+from feedkeep.streaming.consume import consume_once, ingest_landed
+from feedkeep.streaming.ingest import file_stream, stream_ingest
 from feedkeep.streaming.monitors import (
     file_metrics, first_seen, hourly_window_counts, start_hourly_counts,
 )
+from feedkeep.streaming.orphans import item_orphans, start_order_arrivals
 
-__all__ = ["consume_once", "file_stream", "stream_ingest", "file_metrics", "first_seen",
+__all__ = ["consume_once", "ingest_landed", "file_stream", "stream_ingest", "item_orphans", "start_order_arrivals", "file_metrics", "first_seen",
            "hourly_window_counts", "start_hourly_counts"]

@@ -1,10 +1,11 @@
 """Language-model scoring with a log-bilinear neural model.
 
-Spark counts all tokens. The commonest become the model's vocabulary; the
-rest share one class, inside which a token has its smoothed frequency. Each
-task trains the model on its own texts by noise-contrastive estimation, from
-a common start, and the mean of all is the model. As its score is a sum over
-context words, two matrix products normalise every context at once.
+Spark counts all tokens. The commonest have classes of their own; the rest
+share classes by their last letters, which tell much about language and use,
+and inside a class a token has its smoothed frequency. Each task trains the
+model on its own texts by noise-contrastive estimation, from a common start,
+and the mean of all is the model. As its score is a sum over context words,
+two matrix products normalise every context at once.
 """
 
 from __future__ import annotations
@@ -22,54 +23,75 @@ from feedkeep.llm import texts
 from feedkeep.llm.texts import SPACED_WORD
 from feedkeep.session import shared_dir
 
-#: Tokens with vectors of their own, with the end of a text and the class of all others.
-CLASSES = 2048
+#: Classes, each with vectors: first those of single tokens, then those of equal last bytes.
+CLASSES, OWN = 2048, 1024
+LAST_BYTES = 3
 SIZE = 16
 #: Tokens whose counts every task holds; those of rarer ones are joined.
 COMMON = 1 << 18
 #: Noise tokens for each batch of distinct examples, and the examples in one.
 NOISE, EXAMPLES = 64, 1024
 RATE = 0.05
-OTHER = 0
 END = np.uint64(1)
+#: Models that one task, or the driver, adds up.
+MODELS = 16
 
 
 class Vocabulary(NamedTuple):
-    """Hashes of the common tokens, sorted, with class and count; ``frequency`` of each class."""
+    """Hashes of the common tokens, sorted, with class (-1: by their last bytes) and count.
+
+    For each class, ``frequency`` and ``inside``: log10 of what the count of a
+    token, plus 1, is divided by.
+    """
 
     tokens: np.ndarray
     classes: np.ndarray
     counts: np.ndarray
     frequency: np.ndarray
+    inside: np.ndarray
 
     @classmethod
-    def of(cls, common: pa.Table, total: int) -> Vocabulary:
-        """``common`` lists tokens from the commonest on."""
+    def of(cls, common: pa.Table, shared: pa.Table) -> Vocabulary:
+        """From the common tokens, and the number and sum of all tokens of each ``ending``."""
+        counts, endings = common["n"].to_numpy(), common["ending"].to_numpy()
         tokens = common["token"].to_numpy().view(np.uint64)
-        counts = common["n"].to_numpy()
-        classes = np.arange(1, len(tokens) + 1)
-        classes[CLASSES - 1 :] = OTHER
-        frequency = np.zeros(CLASSES)
-        frequency[classes[: CLASSES - 1]] = counts[: CLASSES - 1]
-        frequency[OTHER] = total - frequency.sum()
+        first = np.lexsort((tokens, -counts))[:OWN]
+        classes = np.full(len(tokens), -1, np.int32)
+        classes[first] = np.arange(len(first))
+        n, distinct = np.zeros(CLASSES - OWN), np.zeros(CLASSES - OWN)
+        n[shared["ending"].to_numpy()], distinct[shared["ending"].to_numpy()] = shared["n"].to_numpy(), shared["distinct"].to_numpy()
+        np.subtract.at(n, endings[first], counts[first])
+        np.subtract.at(distinct, endings[first], 1)
+        own = np.zeros(OWN)
+        own[: len(first)] = counts[first]
+        frequency = np.concatenate([own, n])
         order = np.argsort(tokens)
-        return cls(tokens[order], classes[order].astype(np.int32), counts[order], (frequency + 1) / (total + CLASSES))
-
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return cls(
+            tokens[order],
+            classes[order],
+            counts[order],
+            (frequency + 1) / (frequency.sum() + CLASSES),
+            np.concatenate([np.zeros(OWN), np.log10(n + distinct + 1)]),
+        )
+
+    def find(self, tokens: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class and count of each token; the count is -1 where the token is not common."""
+        shared = (OWN + endings).astype(np.int32)
         if not len(self.tokens):
-            return np.zeros(len(tokens), np.int32), np.full(len(tokens), -1)
+            return shared, np.full(len(tokens), -1)
         at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
         known = self.tokens[at] == tokens
-        return np.where(known, self.classes[at], OTHER), np.where(known, self.counts[at], -1)
+        return np.where(known & (self.classes[at] >= 0), self.classes[at], shared), np.where(known, self.counts[at], -1)
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Chunks of texts: number of the first, hashes of the tokens, bounds; each text ends with END."""
+def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Chunks of texts: number of the first, hashes of the tokens and of their last bytes, bounds; each text ends with END."""
     for chunk in texts.chunks(column):
         found = texts.words(chunk, SPACED_WORD)
-        hashes = np.insert(texts.word_hashes(chunk, found, lower=True), found.bounds[1:], END)
-        yield chunk.first, hashes, found.bounds + np.arange(len(found.bounds))
+        spans = texts.SpanHash(texts.BYTE_VALUES[texts.LOWER[chunk.data]])
+        last = spans.of(np.maximum(found.ends - LAST_BYTES, found.starts), found.ends) % np.uint64(CLASSES - OWN)
+        hashes = np.insert(spans.of(found.starts, found.ends), found.bounds[1:], END)
+        yield chunk.first, hashes, np.insert(last.astype(np.int64), found.bounds[1:], 0), found.bounds + np.arange(len(found.bounds))
 
 
 class Model:
@@ -152,9 +174,32 @@ def _tables(values: bytes, frequency: bytes) -> tuple[np.ndarray, np.ndarray, np
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, tokens, _ in _tokens(batch.column(0)):
-            found, n = np.unique(tokens, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["token", "n"])
+        for _, tokens, endings, _ in _tokens(batch.column(0)):
+            found, first, n = np.unique(tokens, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(endings[first]), pa.array(n)], ["token", "ending", "n"])
+
+
+def _common(counts: DataFrame) -> pa.Table:
+    """The commonest tokens, COMMON at most: those above a count that few enough reach."""
+    size = F.floor(F.log2("n") * 8).alias("size")
+    reached, least = 0, 0
+    for bin_ in sorted(counts.groupBy(size).count().collect(), reverse=True):  # some hundred sizes
+        reached += bin_["count"]
+        if reached > COMMON:
+            least = bin_["size"] + 1
+            break
+    return counts.where(size >= least).toArrow()
+
+
+def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weighted mean of all models of a task."""
+    weight, total = 0.0, np.zeros(0)
+    for batch in batches:
+        for part, numbers in zip(*(batch.column(i).to_pylist() for i in (0, 1))):
+            values = part * np.frombuffer(numbers, np.float32).astype(float)
+            weight, total = weight + part, total + values if len(total) else values
+    if weight:
+        yield pa.RecordBatch.from_arrays([pa.array([weight]), pa.array([(total / weight).astype(np.float32).tobytes()])], ["weight", "numbers"])
 
 
 def _train(learned: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -165,21 +210,20 @@ def _train(learned: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         own = Vocabulary(*shared.value)
         model = Model(own.frequency)
         for batch in batches:
-            parts = [(own.find(tokens)[0], bounds) for _, tokens, bounds in _tokens(batch.column(0))]
+            parts = [(own.find(tokens, endings)[0], bounds) for _, tokens, endings, bounds in _tokens(batch.column(0))]
             if parts:
                 starts = np.cumsum([0, *(len(c) for c, _ in parts)])
                 bounds = np.concatenate([[0], *(b[1:] + at for (_, b), at in zip(parts, starts))])
                 model.learn(np.concatenate([c for c, _ in parts]), bounds)
         if model.examples:
-            values = pa.array([model.values.astype(float)], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([pa.array([float(model.examples)]), values], ["weight", "numbers"])
+            yield pa.RecordBatch.from_arrays([pa.array([float(model.examples)]), pa.array([model.values.tobytes()])], ["weight", "numbers"])
 
-    trained = learned.mapInArrow(train, "weight double, numbers array<double>").select("weight", F.posexplode("numbers").alias("at", "value"))
-    mean = trained.groupBy("at").agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value"))
-    rows = mean.toArrow()  # one row for each number of the model
-    values = Model(vocabulary.frequency).values
-    values[rows["at"].to_numpy()] = rows["value"].to_numpy()
-    return values
+    columns = "weight double, numbers binary"
+    models = learned.mapInArrow(train, columns).checkpoint()
+    while (n := models.count()) > MODELS:
+        models = models.repartition(-(-n // MODELS)).mapInArrow(_mean, columns).checkpoint()
+    merged = list(_mean(iter(models.toArrow().to_batches())))
+    return np.frombuffer(merged[0]["numbers"][0].as_py(), np.float32) if merged else Model(vocabulary.frequency).values
 
 
 def held_out(id_: Column) -> Column:
@@ -200,13 +244,11 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shared_dir(docs.sparkSession)
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     learned = chosen.where(~held_out(F.col("id"))).select("text")
-    counts = learned.mapInArrow(_count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    vocabulary = Vocabulary.of(counts.orderBy(F.desc("n"), "token").limit(COMMON).toArrow(), total)
+    counts = learned.mapInArrow(_count, "token long, ending long, n long").groupBy("token", "ending").agg(F.sum("n").alias("n")).checkpoint()
+    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).toArrow()
+    total, distinct = (int(np.sum(by_ending[name].to_numpy())) for name in ("n", "distinct"))
+    vocabulary = Vocabulary.of(_common(counts), by_ending)
     values = _train(learned, vocabulary)
-    others = (vocabulary.classes > 0).sum()
-    rest = total - int(vocabulary.counts[vocabulary.classes > 0].sum())
-    in_class = float(np.log10(rest + distinct - others + 1))
     shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), values.tobytes()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,13 +256,12 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         own = Vocabulary(*parts)
         far, near, sums = _tables(numbers, own.frequency.tobytes())
         for batch in batches:
-            for first, tokens, bounds in _tokens(batch.column(2)):
-                classes, known = own.find(tokens)
+            for first, tokens, endings, bounds in _tokens(batch.column(2)):
+                classes, known = own.find(tokens, endings)
                 a, b = _contexts(classes, bounds)
                 scores = (far[a, classes].astype(float) + near[b, classes] - sums[a, b]) / np.log(10)
                 frequency = np.log10(np.maximum(known, 0) + 1)
-                other = classes == OTHER
-                scores += other * (frequency - in_class)
+                scores += (classes >= OWN) * (frequency - own.inside[classes])
                 rare = known < 0
                 offsets = np.append(0, np.cumsum(rare))[bounds].astype(np.int32)
                 sum_of = lambda x: np.add.reduceat(x, bounds[:-1])
@@ -236,7 +277,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ).checkpoint()
     rare = (
         scored.select("row", F.explode("rare").alias("token"))
-        .join(counts, "token")
+        .join(counts.select("token", "n"), "token")
         .groupBy("row")
         .agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("added"))
     )

@@ -373,6 +373,16 @@ def orders_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_plans.orders_change_feed(_landing(spark, tables_dir).valid_lines("orders"))
 
 
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late orders and corrections changed the orders and revenue reported for a date."""
+    return change_plans.revenue_restatements(_landing(spark, tables_dir).valid_lines("orders"))
+
+
+def missing_order_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that never reached the table, by the gaps in each customer's running numbers."""
+    return change_plans.missing_order_numbers(_landing(spark, tables_dir).lines("orders"))
+
+
 def incremental_department_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales per department, kept current while items and catalogs land day by day."""
     t = _landing(spark, tables_dir)

@@ -25,3 +25,11 @@ def path_bucket(c: Column | str) -> Column:
 def file_name(c: Column | str) -> Column:
     """The text after the last '/' of a path."""
     return F.substring_index(_col(c), "/", -1)
+
+
+def path_uri(c: Column | str) -> Column:
+    """A path as a URI: characters other than letters, digits and ``/:.-_*`` percent-encoded."""
+    encoded = F.url_encode(_col(c))
+    for code, text in (("+", "%20"), ("%2F", "/"), ("%3A", ":")):
+        encoded = F.replace(encoded, F.lit(code), F.lit(text))
+    return encoded

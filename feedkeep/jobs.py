@@ -7,12 +7,14 @@ Jobs pin the session time zone to UTC, the zone the feeds are written in.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkeep.functions.paths import path_uri
 from feedkeep.operators.normalize import type_text_lines
 from feedkeep.operators.validate import Rule, check_range
 from feedkeep.plans import accounts as account_plans
@@ -28,6 +30,7 @@ from feedkeep.plans import schemas as schema_plans
 from feedkeep.plans import summaries as summary_plans
 from feedkeep.plans import timeline as timeline_plans
 from feedkeep.plans.ingest import load_batch
+from feedkeep.plans.withdraw import withdraw_files
 from feedkeep.session import fresh_work_dir, shared_dir, use_utc
 from feedkeep.sinks.tables import create_table
 from feedkeep.sources.landing import LandingTables
@@ -407,3 +410,25 @@ def load_orders_as_documented(spark: SparkSession, tables_dir: str) -> DataFrame
     load_batch(spark, spec, type_text_lines(lines, spec), f"{work}/orders", f"{work}/rejected",
                reason=None, extra_rules=rules, register=False)
     return spark.read.parquet(f"{work}/orders").select(*spec.output)
+
+
+def withdraw_bad_files(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2024, 2, 1),
+                       last: dt.date = dt.date(2024, 2, 14)) -> DataFrame:
+    """Load orders day by day, then take out the files that landed between two dates.
+
+    Orders get back what other files say about them. The lines are kept by
+    landing date, so each day's load reads only its own.
+    """
+    t = _landing(spark, tables_dir)
+    files = (t.files("orders").filter("landed_at is not null")
+             .select("file_id", "landed_at", F.to_date("landed_at").alias("landed_on"),
+                     path_uri("path").alias("_source_file")))
+    work = fresh_work_dir(spark, "withdrawn-orders")
+    target, rejected = f"{work}/orders", f"{work}/rejected"
+    t.raw_lines("orders").join(files, "file_id").write.partitionBy("landed_on").parquet(f"{work}/landed")
+    landed = type_text_lines(spark.read.parquet(f"{work}/landed"), ORDERS)
+    days = sorted(r[0] for r in landed.select("landed_on").distinct().collect())
+    for number, day in enumerate(days, 1):
+        load_batch(spark, ORDERS, landed.filter(F.col("landed_on") == day), target, rejected, batch_id=number)
+    faulty = files.filter(F.col("landed_on").between(first, last))
+    return withdraw_files(spark, ORDERS, target, rejected, faulty, landed, "landed_on")

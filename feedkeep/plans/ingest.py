@@ -73,16 +73,16 @@ def flag_batch(raw: DataFrame, spec: DatasetSpec, extra_rules=None) -> DataFrame
     return flag_rules(typed, rules_for(typed, spec, extra_rules))
 
 
+def batch_order(valid: DataFrame, spec: DatasetSpec) -> list:
+    """Which of a key's rows counts: the latest event time, then the later file and line as far as they are known."""
+    order = [] if spec.event_time is None else [F.col(spec.event_time.name).desc()]
+    order += [F.col(c).desc_nulls_last() for c in ("landed_at", "file_id", "line_no", "_source_file") if c in valid.columns]
+    return order or [F.lit(0)]
+
+
 def dedup_batch(valid: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """One row per key within the batch: the latest event time wins, ties by source file."""
-    order = []
-    if spec.event_time is not None:
-        order.append(F.col(spec.event_time.name).desc())
-    if "_source_file" in valid.columns:
-        order.append(F.col("_source_file").desc())
-    if not order:
-        order.append(F.lit(0))
-    return keep_latest(valid, spec.keys, order)
+    """One row per key within the batch, by :func:`batch_order`."""
+    return keep_latest(valid, spec.keys, batch_order(valid, spec))
 
 
 def scan_batch(spark: SparkSession, spec: DatasetSpec, source, columns: str = "drop"

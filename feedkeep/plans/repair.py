@@ -11,7 +11,7 @@ from feedkeep.operators.dedup import keep_latest
 from feedkeep.operators.lineage import tag_ingestion_time
 from feedkeep.plans.ingest import rejects_schema
 from feedkeep.session import shared_dir
-from feedkeep.sinks.tables import REJECT_CSV_OPTIONS, register_table, replace_rejects, write_merge
+from feedkeep.sinks.tables import REJECT_CSV_OPTIONS, recover_swap, register_table, replace_rejects, write_merge
 from feedkeep.sources.tables import path_exists
 from feedkeep.spec import DatasetSpec
 
@@ -31,6 +31,7 @@ def repair_times(spark: SparkSession, spec: DatasetSpec, target: str, rejected:
     """
     time = spec.event_time
     columns = [c for c in spec.output if c != "repaired"]
+    recover_swap(spark, rejected)
     if path_exists(spark, rejected):
         schema = rejects_schema(spark, spec)
         rows = spark.read.schema(schema).options(**REJECT_CSV_OPTIONS).csv(rejected)

@@ -201,10 +201,17 @@ def recover_swap(spark: SparkSession, path: str) -> str | None:
     found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__previous-*"))
     if not found:
         return None
-    prev = sorted((s.getPath() for s in found), key=lambda q: q.getName())[-1]
+
+    def staged(earlier):
+        """The new copy that belongs to an earlier one, and whether it is complete and still waits."""
+        new = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__staging-{earlier.getName().rsplit('-', 1)[-1]}")
+        return new, fs.exists(jvm.org.apache.hadoop.fs.Path(new, "_SUCCESS"))
+
+    # A finished swap may have left its earlier copy behind; only the interrupted one has a new copy waiting.
+    prev = max((s.getPath() for s in found), key=lambda q: (staged(q)[1], q.getName()))
     tag = prev.getName().rsplit("-", 1)[-1]
-    staging = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__staging-{tag}")
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(staging, "_SUCCESS")):
+    staging, complete = staged(prev)
+    if complete:
         _rename(spark, staging.toString(), path)
         # Another run made the earlier copy, so it is kept, under a name that no later recovery takes up.
         kept = f"{path.rstrip('/')}.__superseded-{tag}"
@@ -276,13 +283,17 @@ def write_rejects(df: DataFrame, path: str, batch_id=None, rows: int | None = No
     return True
 
 
-def replace_rejects(df: DataFrame, path: str) -> str:
-    """Make ``df`` the quarantine at ``path``; return where its earlier content is kept."""
+def replace_rejects(df: DataFrame, path: str, partition_by=()) -> str:
+    """Make ``df`` the quarantine at ``path``; return where its earlier content is kept.
+
+    The names are those of a table swap, so :func:`recover_swap` mends one that a crash interrupted.
+    """
     spark, tag = _spark(df), uuid.uuid4().hex[:12]
-    staging, earlier = (f"{path.rstrip('/')}.__{kind}-{tag}" for kind in ("staging", "earlier"))
-    df.write.mode("errorifexists").options(**REJECT_CSV_OPTIONS).csv(staging)
-    _rename(spark, path, earlier)
+    staging, previous, earlier = (f"{path.rstrip('/')}.__{kind}-{tag}" for kind in ("staging", "previous", "earlier"))
+    df.write.mode("errorifexists").options(**REJECT_CSV_OPTIONS).partitionBy(*partition_by).csv(staging)
+    _rename(spark, path, previous)
     _rename(spark, staging, path)
+    _rename(spark, previous, earlier)
     return earlier
 
 

@@ -14,7 +14,7 @@ from feedkeep.sources.landing import LandingTables
 # Jobs that build ML models or write tables are checked by their own tests.
 SKIP = {"reorder_prediction", "next_basket_recommendation", "order_item_facts",
         "frequent_itemsets", "association_rules", "product_pair_counts", "rfm_segments",
-        "approx_heavy_products"}
+        "approx_heavy_products", "withdraw_bad_files"}
 JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and n not in SKIP
               and getattr(getattr(jobs, n), "__module__", "") == "feedkeep.jobs")
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")

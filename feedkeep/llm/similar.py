@@ -31,6 +31,8 @@ STEP = 32
 TOLERANCE = 1e-6
 #: Sets of one group that are compared in one task; larger groups are cut into blocks, and blocks compared two by two.
 BLOCK = 2048
+#: About so many sets of a group are compared with all of its blocks at once.
+PIVOTS = 32
 
 _SEEDS = texts.mix(np.arange(1, 2 * N_HASHES + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, N_HASHES)
 
@@ -121,54 +123,93 @@ def likely_pairs(signatures: np.ndarray, row: int, others: np.ndarray) -> np.nda
     return others
 
 
+class _Sets:
+    """The sets of one tile, ready to be compared: row numbers follow ascending nodes."""
+
+    def __init__(self, tile: pa.Table):
+        self.signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint32).reshape(len(tile), N_HASHES)
+        listed = tile["shingles"].combine_chunks()
+        listed = listed.chunk(0) if isinstance(listed, pa.ChunkedArray) else listed
+        _, self.codes = np.unique(listed.flatten().to_numpy(), return_inverse=True)
+        self.sizes = np.diff(listed.offsets.to_numpy())
+        self.ends = np.cumsum(self.sizes)
+        self.inside = np.zeros(len(self.codes) + 1, bool)
+
+    def linked(self, row: int, others: np.ndarray) -> np.ndarray:
+        """The others whose similarity with one row reaches the threshold."""
+        sizes, starts = self.sizes, self.ends - self.sizes
+        others = others[np.minimum(sizes[others], sizes[row]) >= THRESHOLD * np.maximum(sizes[others], sizes[row])]
+        others = likely_pairs(self.signatures, row, others)
+        if not len(others):
+            return others
+        mine = self.codes[starts[row] : self.ends[row]]
+        self.inside[mine] = True
+        at = np.repeat(starts[others] - np.cumsum(sizes[others]) + sizes[others], sizes[others]) + np.arange(sizes[others].sum())
+        shared = np.add.reduceat(self.inside[self.codes[at]], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        self.inside[mine] = False
+        return others[shared >= THRESHOLD * (sizes[others] + sizes[row] - shared) - 1e-9]
+
+
+def _merge(root: np.ndarray, row: int, others: np.ndarray) -> None:
+    met = np.unique(np.append(root[others], root[row]))
+    root[np.isin(root, met)] = met[0]
+
+
 def _compare(tile: pa.Table) -> pa.Table:
     """Links among the sets of one block, or between two blocks: for each set, linked copies and its part's smallest node."""
     nodes, unique = np.unique(tile["node"].to_numpy(), return_index=True)
     tile = tile.take(pa.array(unique))
     left, right, block = (tile[c].to_numpy() for c in ("left", "right", "block"))
-    copies = tile["copies"].to_numpy()
-    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint32).reshape(len(nodes), N_HASHES)
-    listed = tile["shingles"].combine_chunks()
-    listed = listed.chunk(0) if isinstance(listed, pa.ChunkedArray) else listed
-    _, codes = np.unique(listed.flatten().to_numpy(), return_inverse=True)
-    sizes = np.diff(listed.offsets.to_numpy())
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    inside, links, root = np.zeros(len(codes) + 1, bool), np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    copies, sets = tile["copies"].to_numpy(), _Sets(tile)
+    links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     own = np.flatnonzero(block == left[0])
     for place, row in enumerate(own):
         others = own[place + 1 :] if left[0] == right[0] else np.flatnonzero(block == right[0])
-        others = others[np.minimum(sizes[others], sizes[row]) >= THRESHOLD * np.maximum(sizes[others], sizes[row])]
-        others = likely_pairs(signatures, row, others)
-        if not len(others):
-            continue
-        mine = codes[starts[row] : ends[row]]
-        inside[mine] = True
-        at = np.repeat(starts[others] - np.cumsum(sizes[others]) + sizes[others], sizes[others]) + np.arange(sizes[others].sum())
-        shared = np.add.reduceat(inside[codes[at]], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-        inside[mine] = False
-        others = others[shared >= THRESHOLD * (sizes[others] + sizes[row] - shared) - 1e-9]
+        others = sets.linked(row, others)
         if len(others):
             links[row] += copies[others].sum()
             links[others] += copies[row]
-            met = np.unique(np.append(root[others], root[row]))
-            root[np.isin(root, met)] = met[0]
+            _merge(root, row, others)
     return pa.table({"node": nodes, "links": links, "root": nodes[root]})
 
 
-def similar_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """For each row: its key ``row``, ``node`` (equal for equal shingle sets), ``root`` (its class) and ``n_links``."""
+def _join_up(tile: pa.Table) -> pa.Table:
+    """Merge the classes of one tile that a link connects: for each set, the smallest node of its class here.
+
+    Rows marked ``open`` are compared with all others, but never with a set that is already in their class.
+    """
+    tile = tile.take(pa.array(np.lexsort((~tile["open"].to_numpy(), tile["node"].to_numpy()))))
+    nodes, unique = np.unique(tile["node"].to_numpy(), return_index=True)
+    tile = tile.take(pa.array(unique))
+    sets, is_open, numbers = _Sets(tile), tile["open"].to_numpy(), np.arange(len(nodes))
+    _, first, place = np.unique(tile["class"].to_numpy(), return_index=True, return_inverse=True)
+    root = first[place]
+    for row in np.flatnonzero(is_open):
+        others = np.flatnonzero((root != root[row]) & (~is_open | (numbers > row)))
+        others = sets.linked(row, others)
+        if len(others):
+            _merge(root, row, others)
+    return pa.table({"a": nodes, "b": nodes[root]})
+
+
+def _candidates(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The keyed texts, the set of each row, the distinct sets, and the groups of sets that shared bands lead to."""
     keyed = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).cast("string").alias("text"))
     signed = keyed.mapInArrow(_sign, "row long, node long, bands array<long>").checkpoint()
     sets = signed.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("row").alias("row"))
     banded = signed.join(sets.select("row"), "row", "left_semi").select("node", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
     groups = components(banded.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    blocks = F.ceil(F.count(F.lit(1)) / BLOCK)
-    sizes = groups.groupBy("root").agg(blocks.alias("blocks"))
-    members = (
-        groups.join(sizes, "root").join(sets, "node").select("row", "node", "copies", "root", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("size"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    members = groups.join(sizes, "root").join(sets, "node").select(
+        "row", "node", "copies", "root", "size", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")
     )
+    return keyed, signed, sets, members
+
+
+def similar_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """For each row: its key ``row``, ``node`` (equal for equal shingle sets), ``root`` (its class) and ``n_links``."""
+    keyed, signed, sets, members = _candidates(docs, id_col, text_col)
     wanted = members.join(keyed, "row").select("node", "copies", "root", "blocks", "block", "text")
     full = wanted.mapInArrow(
         _expand, "node long, copies long, root long, blocks long, block long, shingles array<long>, signature binary"
@@ -195,6 +236,61 @@ def similar_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
 
 
+def _joined_up(placed: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Links found in the tiles of ``placed``, which lists for each set its ``tiles`` and whether it is ``open`` there."""
+    columns = "root long, class long, node long, tiles array<struct<left: long, right: long, open: boolean>>"
+    texts_of = placed.join(keyed, "row").select("root", "class", "node", "tiles", "text")
+    full = texts_of.mapInArrow(_expand, columns + ", shingles array<long>, signature binary")
+    tiles = full.select("root", "class", "node", F.explode("tiles").alias("tile"), "shingles", "signature")
+    return (
+        tiles.select("root", "class", "node", "tile.*", "shingles", "signature")
+        .groupBy("root", "left", "right")
+        .applyInArrow(_join_up, "a long, b long")
+        .checkpoint()
+    )
+
+
+def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """For each row its key ``row`` and ``root``, its class: those of :func:`similar_rows`, without counts of links.
+
+    Each block of a group is compared within itself and with a few pivots that
+    all blocks of the group see, which brings most copies into one class. Then
+    only the sets outside the group's largest class meet the other blocks, so
+    the work grows with a large class, not with its square.
+    """
+    keyed, signed, _, members = _candidates(docs, id_col, text_col)
+    members = members.drop("copies").checkpoint()
+
+    def tile(left, right, is_open):
+        return F.struct(F.lit(left).cast("long").alias("left"), right.alias("right"), F.lit(is_open).alias("open"))
+
+    def numbers(count):
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    is_pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), F.greatest(F.lit(1), F.floor(F.col("size") / PIVOTS))) == 0
+    everywhere = F.transform(numbers("blocks"), lambda b: tile(0, b, True))
+    own = F.array(tile(0, F.col("block"), True))
+    links = _joined_up(members.select("*", F.col("node").alias("class"), F.when(is_pivot, everywhere).otherwise(own).alias("tiles")), keyed)
+    classes = components(links)
+    large = members.where("blocks > 1").join(classes.select("node", F.col("root").alias("class")), "node", "left")
+    large = large.withColumn("class", F.coalesce("class", "node"))
+    counts = large.groupBy("root", "class").agg(F.count(F.lit(1)).alias("n"))
+    rest = (
+        counts.groupBy("root")
+        .agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("parts"))
+        .where("parts > 0")
+        .checkpoint()
+    )
+    if not rest.isEmpty():
+        part = F.pmod(F.xxhash64("node", F.lit("part")), "parts")
+        met = F.transform(numbers("parts"), lambda p: F.struct(p.alias("left"), F.col("block").alias("right"), F.lit(False).alias("open")))
+        meets = F.transform(numbers("blocks"), lambda b: F.struct(part.alias("left"), b.alias("right"), F.lit(True).alias("open")))
+        tiles = F.when(F.col("class") == F.col("largest"), met).otherwise(F.concat(met, meets))
+        links = links.union(_joined_up(large.join(rest, "root").withColumn("tiles", tiles), keyed))
+        classes = components(links.union(classes.select("node", "root")))
+    return signed.select("row", "node").join(classes, "node", "left").select("row", F.coalesce("root", "node").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id, ``class_id`` and ``n_links``.
 
@@ -219,8 +315,8 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     without words, null among them, are one class, and so are repeated rows.
     """
     key = free_name(docs, "_row")
-    rows = similar_rows(docs, id_col, text_col)
+    rows = similar_classes(docs, id_col, text_col)
     keyed = docs.withColumn(key, row_key(id_col, text_col))
-    named = keyed.select(F.col(key).alias("row"), F.col(id_col).alias("id")).join(rows.select("row", "root"), "row")
+    named = keyed.select(F.col(key).alias("row"), F.col(id_col).alias("id")).join(rows, "row")
     stay = named.groupBy("root").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias(key))
     return keyed.join(stay.select(key), key, "left_semi").dropDuplicates([key]).drop(key)

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from feedkeep.operators.merge import evolve_schema, upsert
 from feedkeep.sources.tables import (
-    SCHEMA_FILE, _fs_and_path, is_table, path_exists, store_schema, table_schema,
+    SCHEMA_FILE, _fs_and_path, is_table, list_files, path_exists, store_schema, table_schema,
 )
 
 log = logging.getLogger(__name__)
@@ -172,10 +172,12 @@ def _retire_partitions(spark: SparkSession, path: str, files: list) -> None:
 def replace_partitions(df: DataFrame, path: str, partition_by, values) -> None:
     """Make ``df`` the whole content of the given partitions; those without rows in it go.
 
-    ``values`` are tuples for ``partition_by`` and cover every row of ``df``.
+    ``values`` are tuples for ``partition_by``. Rows of ``df`` in other
+    partitions are left out, so those partitions are neither read nor written.
     """
     spark, partition_by = _spark(df), list(partition_by)
     recover_swap(spark, path)
+    df = df.filter(_in_partitions(partition_by, sorted(values, key=str)))
     if not is_table(spark, path):
         return create_table(df, path, partition_by)
     filled = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
@@ -385,3 +387,22 @@ def archive_files(spark: SparkSession, files, archive_dir: str | None, root: str
             _rename(spark, source.toString(), archive_dir.rstrip("/") + place[len(above):])
             moved += 1
     return moved
+
+
+def replace_files(spark: SparkSession, copies: dict[str, str]) -> None:
+    """Put a new copy in the place of each file, given by URI; its only data file is in the folder named with it.
+
+    Each file is replaced by one rename, so a reader finds either copy whole.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    parts = {file: list_files(spark, folder) for file, folder in copies.items()}
+    wrong = [file for file, found in parts.items() if len(found) != 1]
+    if wrong:
+        raise OSError(f"no single new copy of {wrong[0]}")
+    for file, (part,) in parts.items():
+        place = jvm.java.net.URI(file)
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(place, conf)
+        context.rename(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(part)), jvm.org.apache.hadoop.fs.Path(place), overwrite)

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedkeep.operators.ranking import global_position, ntile_of
+from feedkeep.operators.ranking import global_position, group_quantiles, ntile_of
 from feedkeep.sources.landing import ORDERS_BASE_SQL, with_views
 
 MONEY = "decimal(20,2)"
@@ -104,15 +104,13 @@ def amount_outliers(orders: DataFrame, min_orders: int = 8, fence: float = 3.0)
     """Orders whose amount exceeds the user's Q3 + fence * IQR.
 
     Only users with at least ``min_orders`` non-NULL amounts are scored;
-    quartiles interpolate linearly between closest ranks (exact ``percentile``).
+    quartiles interpolate linearly between closest ranks. Amounts are ranked
+    in blocks of 1,000, so a customer with very many orders is spread over tasks.
     """
     priced = orders.filter(F.col("total_amount").isNotNull())
     amount = F.col("total_amount").cast("double")
-    quart = (priced.groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.percentile(amount, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-             .filter(F.col("_n") >= min_orders)
-             .select("user_id", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    quart = group_quantiles(priced, "user_id", "total_amount", {"q1": 0.25, "q3": 0.75},
+                            block=F.floor(F.col("total_amount") / 1000)).filter(F.col("rows") >= min_orders)
     return (priced.join(quart, "user_id")
             .filter(amount > F.col("q3") + F.lit(fence) * (F.col("q3") - F.col("q1")))
             .select("order_id", "user_id", "total_amount", "q1", "q3"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedkeep import jobs
+from feedkeep.plans import models
 from feedkeep.sources.landing import ITEMS_BASE_SQL, ORDER_LINES_SQL, CURRENT_ORDERS_SQL, \
     ORDERS_BASE_SQL, with_views
 from tests.conftest import data_dir, duck_over
@@ -101,6 +103,28 @@ def test_reorder_prediction_beats_the_bar(spark, mid):
     assert _auc([(got[k], flags[k]) for k in flags]) >= 0.65
 
 
+def test_features_and_split_never_join_items_with_themselves(spark, monkeypatch):
+    items = spark.createDataFrame(
+        [("i1", "o1", "u", "p", "2024-01-01", 1, False, None), ("i2", "o2", "u", "p", "2024-01-02", 1, True, "1"),
+         ("i3", "o3", "u", "p", "2024-01-03", 1, True, "1"), ("i4", "o2", "u", "q", "2024-01-02", 2, None, "1")],
+        "order_item_id string, order_id string, user_id string, product_id string, day string, "
+        "add_to_cart_order int, reordered boolean, days_since_prior_order string").withColumn("order_timestamp", F.to_timestamp("day"))
+    orders = items.select("order_id", "user_id", "order_timestamp").distinct()
+    plans = []
+
+    def fit(pipeline, train):
+        plans.append(train._jdf.queryExecution().analyzed().toString())
+        plans.append({r.order_item_id: (r.label, r.product_reorder_rate, r.prior_orders_with_product) for r in train.collect()})
+        raise InterruptedError
+
+    monkeypatch.setattr(models.Pipeline, "fit", fit)
+    with pytest.raises(InterruptedError):
+        models.reorder_prediction(items, orders)
+    spark.catalog.clearCache()
+    assert "(order_item_id#" not in "".join(line for line in plans[0].splitlines() if "Join" in line)
+    assert plans[1] == {"i1": (0.0, 1.0, 0.0), "i2": (1.0, 0.0, 1.0)}
+
+
 def test_next_basket_hit_rate(spark, mid):
     folder, duck = mid
     recs = jobs.next_basket_recommendation(spark, folder).collect()

@@ -96,3 +96,23 @@ def test_load_takes_rules_lists_reasons_and_archives_what_it_read(spark, scratch
     assert [f for f in os.listdir(source) if f.endswith(".csv")] == []
     assert os.path.exists(f"{scratch_dir}/archive{source}/1.csv")
     assert table_scan(spark, f"{scratch_dir}/t").select(F.max("order_id")).first()[0] == "o1"
+
+
+def test_small_batch_is_written_from_few_partitions(spark, scratch_dir, monkeypatch):
+    parts = []
+
+    def merge(batch, *args, **options):
+        parts.append(batch.rdd.getNumPartitions())
+        return write_merge(batch, *args, **options)
+
+    monkeypatch.setattr("feedkeep.plans.ingest.write_merge", merge)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        lines = [f"{n},o{n % 3},u1,2024-01-0{n}T10:00:00,1.00,2024-01-0{n}" for n in range(1, 7)]
+        path = write_file(f"{scratch_dir}/in", "a.csv", lines)
+        report = ingest(spark, ORDERS, path, f"{scratch_dir}/orders", f"{scratch_dir}/rejected", register=False)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts == [1] and report.rows_kept == 3
+    assert {r.order_num for r in table_scan(spark, f"{scratch_dir}/orders").collect()} == {"4", "5", "6"}

@@ -10,6 +10,7 @@ from feedkeep.streaming.monitors import (
     file_metrics, first_seen, hourly_window_counts, start_hourly_counts,
 )
 from feedkeep.streaming.orphans import item_orphans, start_order_arrivals
+from feedkeep.streaming.state import state_per_core
 
 __all__ = ["consume_once", "ingest_landed", "file_stream", "stream_ingest", "item_orphans", "start_order_arrivals", "file_metrics", "first_seen",
-           "hourly_window_counts", "start_hourly_counts"]
+           "hourly_window_counts", "start_hourly_counts", "state_per_core"]

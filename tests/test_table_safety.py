@@ -116,3 +116,26 @@ def test_small_batch_is_written_from_few_partitions(spark, scratch_dir, monkeypa
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert parts == [1] and report.rows_kept == 3
     assert {r.order_num for r in table_scan(spark, f"{scratch_dir}/orders").collect()} == {"4", "5", "6"}
+
+
+def test_a_merge_writes_small_partitions_in_parallel_and_large_ones_rebalanced(spark, tmp_path, monkeypatch):
+    import feedkeep.sinks.tables as tables
+    path, schema = str(tmp_path / "t"), "k int, v string, p int"
+    write_merge(spark.createDataFrame([(i, "old", i % 8) for i in range(80)], schema), path, ["k"], ["p"])
+    shuffled, spread = [], tables._spread
+
+    def watched(df, partition_by, rows):
+        out = spread(df, partition_by, rows)
+        shuffled.append((dict(rows), out._jdf.queryExecution().optimizedPlan().toString()))
+        return out
+
+    monkeypatch.setattr(tables, "_spread", watched)
+    done = write_merge(spark.createDataFrame([(i, "new", 0 if i == 1 else i % 8) for i in range(8)] + [(80, "new", None)], schema),
+                       path, ["k"], ["p"])
+    assert shuffled[0][0] == {(p,): {0: 11, 1: 9, None: 1}.get(p, 10) for p in [*range(8), None]}
+    assert "RepartitionByExpression" in shuffled[0][1] and len(done["partitions"]) == 9 and done["emptied"] == []
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 5)
+    write_merge(spark.createDataFrame([(0, "newer", 0)], schema), path, ["k"], ["p"])
+    assert "RebalancePartitions" in shuffled[1][1]
+    rows = {r["k"]: (r["v"], r["p"]) for r in spark.read.schema(schema).parquet(path).collect()}
+    assert len(rows) == 81 and rows[0] == ("newer", 0) and rows[1] == ("new", 0) and rows[80] == ("new", None) and rows[9] == ("old", 1)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedkeep.functions.parse import csv_decimal, strict_timestamp
@@ -68,17 +68,28 @@ def rejection_summary(landing: LandingTables) -> DataFrame:
             .groupBy("dataset", "file_id", "rule").agg(F.count(F.lit(1)).alias("lines")))
 
 
+def _digest(texts: list[Column]) -> Column:
+    """A short stand-in for several texts that differs wherever one of them does; NULL equals only NULL."""
+    marked = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.md5(F.concat(*marked)))
+
+
 def duplicate_key_report(landing: LandingTables) -> DataFrame:
-    """Keys held by more than one valid line, with distinct versions and files."""
+    """Keys held by more than one valid line, with distinct versions and files.
+
+    Most keys have one line, so versions are compared for the others only, by a digest of their fields.
+    """
     parts = []
     for dataset, key in KEY_TEXT.items():
         # Typed columns replace some texts; the untouched ones tell versions apart.
         valid = landing.lines(dataset, text_as="_version").filter(~F.col("_bad"))
-        parts.append(valid.select("file_id", "_version", F.col(f"_version.{key}").alias("_key"))
+        fields = [F.col(f"_version.{name}") for name in valid.schema["_version"].dataType.names]
+        lines = valid.select("file_id", F.col(f"_version.{key}").alias("_key"), _digest(fields).alias("_digest"))
+        repeated = lines.groupBy("_key").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
+        parts.append(lines.join(repeated.select("_key"), "_key", "left_semi")
                      .groupBy("_key").agg(F.count(F.lit(1)).alias("copies"),
-                                          F.count_distinct("_version").alias("versions"),
+                                          F.count_distinct("_digest").alias("versions"),
                                           F.count_distinct("file_id").alias("files"))
-                     .filter(F.col("copies") >= 2)
                      .select(F.lit(dataset).alias("dataset"), F.col("_key").alias("key_value"),
                              "copies", "versions", "files"))
     return reduce(DataFrame.unionByName, parts)

@@ -143,10 +143,16 @@ def approx_heavy_products(items: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("est_items") >= F.lit(share) * total)
 
 
-def approx_distinct_buyers(items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per product (HyperLogLog++)."""
+def approx_distinct_buyers(items: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per product, from HyperLogLog sketches of ``2 ** lg_k`` cells.
+
+    These sketches are small while a product has few customers, and a task
+    with many products sorts its items rather than hold a sketch for each.
+    """
+    # Sketches pass over an empty text, which is a customer like any other.
+    customer = F.concat(F.lit("="), "user_id")
     return (items.filter(F.col("product_id").isNotNull()).groupBy("product_id")
-            .agg(F.approx_count_distinct("user_id", rsd).alias("buyers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(customer, lg_k)).alias("buyers")))
 
 
 # -- expected results as DuckDB SQL --------------------------------------------------

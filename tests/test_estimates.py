@@ -139,3 +139,12 @@ def test_next_basket_hit_rate(spark, mid):
         held.setdefault(u, set()).add(p)
     hits = sum(1 for u, ps in by_user.items() if ps & held.get(u, set()))
     assert hits / len(by_user) >= 0.45
+
+
+def test_sketches_of_buyers_are_small_and_count_an_empty_text(spark):
+    from feedkeep.plans.items import approx_distinct_buyers
+    rows = [("p1", "a"), ("p1", "a"), ("p1", ""), ("p1", None), ("p2", None), (None, "a")]
+    found = approx_distinct_buyers(spark.createDataFrame(rows, "product_id string, user_id string"))
+    assert {tuple(r) for r in found.collect()} == {("p1", 2), ("p2", 0)}
+    # Such an aggregate sorts its rows once a task has many groups; others keep a whole sketch for each in memory.
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()

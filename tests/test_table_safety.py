@@ -139,3 +139,23 @@ def test_a_merge_writes_small_partitions_in_parallel_and_large_ones_rebalanced(s
     assert "RebalancePartitions" in shuffled[1][1]
     rows = {r["k"]: (r["v"], r["p"]) for r in spark.read.schema(schema).parquet(path).collect()}
     assert len(rows) == 81 and rows[0] == ("newer", 0) and rows[1] == ("new", 0) and rows[80] == ("new", None) and rows[9] == ("old", 1)
+
+
+def test_a_small_batch_merges_in_few_queries(spark, scratch_dir):
+    def load(name, *orders):
+        lines = [f"{n},{order},u1,{day}T10:00:00,1.00,{day}" for n, (order, day) in enumerate(orders)]
+        path = write_file(f"{scratch_dir}/{name}", "a.csv", lines)
+        return ingest(spark, ORDERS, path, f"{scratch_dir}/t", f"{scratch_dir}/r", register=False)
+
+    load("first", ("o1", "2024-01-01"), ("o2", "2024-01-02"), ("o3", "2024-01-02"))
+    spark.sparkContext.setJobGroup("second load", "")
+    try:
+        report = load("second", ("o1", "2024-01-03"), ("o1", "2024-01-02"), ("o4", "2024-01-03"), ("o2", "2024-01-02"))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("second load")
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert (report.rows_valid, report.rows_kept, report.duplicates_removed) == (4, 3, 1)
+    assert report.write["emptied"] == [(dt.date(2024, 1, 1),)] and len(report.write["partitions"]) == 2
+    assert len(jobs) <= 13, len(jobs)
+    found = table_scan(spark, f"{scratch_dir}/t").select("order_id", F.col("order_date").cast("string")).collect()
+    assert {tuple(r) for r in found} == {("o1", "2024-01-03"), ("o2", "2024-01-02"), ("o3", "2024-01-02"), ("o4", "2024-01-03")}

@@ -159,3 +159,13 @@ def test_a_small_batch_merges_in_few_queries(spark, scratch_dir):
     assert len(jobs) <= 13, len(jobs)
     found = table_scan(spark, f"{scratch_dir}/t").select("order_id", F.col("order_date").cast("string")).collect()
     assert {tuple(r) for r in found} == {("o1", "2024-01-03"), ("o2", "2024-01-02"), ("o3", "2024-01-02"), ("o4", "2024-01-03")}
+
+
+def test_partitions_of_one_size_are_dealt_evenly_to_the_tasks_of_a_write(spark):
+    from feedkeep.sinks import tables
+
+    days = [*(dt.date(2024, 1, day) for day in range(1, 8)), None]
+    rows = spark.createDataFrame([(day, n) for day in days for n in range(5)], "order_date date, n int")
+    dealt = tables._spread(rows, ["order_date"], {(day,): 5 for day in days}).withColumn("task", F.spark_partition_id())
+    assert sorted(r["count"] for r in dealt.groupBy("task").count().collect()) == [10, 10, 10, 10]
+    assert dealt.select("order_date", "task").distinct().count() == len(days)

@@ -169,3 +169,19 @@ def test_partitions_of_one_size_are_dealt_evenly_to_the_tasks_of_a_write(spark):
     dealt = tables._spread(rows, ["order_date"], {(day,): 5 for day in days}).withColumn("task", F.spark_partition_id())
     assert sorted(r["count"] for r in dealt.groupBy("task").count().collect()) == [10, 10, 10, 10]
     assert dealt.select("order_date", "task").distinct().count() == len(days)
+
+
+def test_a_first_load_counts_its_rows_without_keeping_them_in_memory(spark, scratch_dir, monkeypatch):
+    from feedkeep.plans import ingest as loads
+
+    kept, merge = [], loads.write_merge
+
+    def watched(batch, *args, **options):
+        kept.append(batch.storageLevel.useMemory)
+        return merge(batch, *args, **options)
+
+    monkeypatch.setattr(loads, "write_merge", watched)
+    path = write_file(f"{scratch_dir}/in", "a.csv", [f"{n},o{n % 2},u1,2024-01-0{n}T10:00:00,1.00,2024-01-0{n}" for n in range(1, 6)])
+    reports = [ingest(spark, ORDERS, path, f"{scratch_dir}/orders", f"{scratch_dir}/rejected", register=False) for _ in range(2)]
+    assert kept == [False, True]
+    assert [(r.write["action"], r.rows_kept, r.duplicates_removed) for r in reports] == [("created", 2, 3), ("merged", 2, 3)]
